@@ -10,6 +10,11 @@ numbers in parallel:
 3. count rows per partition - one small row per partition - and turn the
    counts into starting offsets, broadcast back to every partition.
 
+The range-partitioned rows are checkpointed once (a reliable checkpoint in the
+cluster's shared checkpoint folder) before steps 2 and 3 read them: range
+bounds come from a sample, and a recomputed shuffle could sample different
+bounds, so both steps must see the very same partitions.
+
 Ranks with ties are computed the same way over the distinct ordering values,
 weighted by how many rows share each value.
 """
@@ -19,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import checkpoint_root
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -32,6 +39,8 @@ def _prefix(df: DataFrame, order: list[Column], weight: Column, name: str, parti
     ranged = (df.withColumn("_w", weight.cast("long"))
               .repartitionByRange(_partitions(df, partitions), *order)
               .withColumn("_part", F.spark_partition_id()))
+    checkpoint_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     local = ranged.withColumn(
         "_local", F.coalesce(F.sum("_w").over(Window.partitionBy("_part").orderBy(*order).rowsBetween(*frame)),
