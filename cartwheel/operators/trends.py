@@ -129,18 +129,27 @@ SELECT event_date, day_of_week, n_views, n_carts, n_purchases, n_sessions, n_use
 FROM agg_daily_funnel
 WINDOW w AS (ORDER BY event_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)""")
 
-WEEKLY_TREND_SQL = rollup_sql("""
-SELECT week_start, n_days, n_views, n_carts, n_purchases, revenue, prev_week_revenue,
-       100.0::DOUBLE * (revenue - prev_week_revenue) / NULLIF(prev_week_revenue, 0) AS revenue_wow_change_pct,
-       purchase_rate_of_views_pct,
-       lag(purchase_rate_of_views_pct) OVER (ORDER BY week_start) AS prev_purchase_rate_of_views_pct
-FROM (SELECT *, lag(revenue) OVER (ORDER BY week_start) AS prev_week_revenue,
-             100.0::DOUBLE * n_purchases / NULLIF(n_views, 0) AS purchase_rate_of_views_pct
-      FROM (SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start, count(*) AS n_days,
-                   CAST(sum(n_views) AS BIGINT) AS n_views, CAST(sum(n_carts) AS BIGINT) AS n_carts,
-                   CAST(sum(n_purchases) AS BIGINT) AS n_purchases,
-                   CAST(SUM(CAST(revenue AS DECIMAL(38,4))) AS DOUBLE) AS revenue
-            FROM agg_daily_funnel GROUP BY 1))""")
+WEEKLY_TREND_CTE = """
+weekly_totals AS (
+  SELECT CAST(date_trunc('week', event_date) AS DATE) AS week_start, count(*) AS n_days,
+         CAST(sum(n_views) AS BIGINT) AS n_views, CAST(sum(n_carts) AS BIGINT) AS n_carts,
+         CAST(sum(n_purchases) AS BIGINT) AS n_purchases, CAST(SUM(CAST(revenue AS DECIMAL(38,4))) AS DOUBLE) AS revenue
+  FROM agg_daily_funnel GROUP BY 1
+),
+weekly_prev AS (
+  SELECT *, lag(revenue) OVER (ORDER BY week_start) AS prev_week_revenue,
+         100.0::DOUBLE * n_purchases / NULLIF(n_views, 0) AS purchase_rate_of_views_pct
+  FROM weekly_totals
+),
+weekly_trend AS (
+  SELECT week_start, n_days, n_views, n_carts, n_purchases, revenue, prev_week_revenue,
+         100.0::DOUBLE * (revenue - prev_week_revenue) / NULLIF(prev_week_revenue, 0) AS revenue_wow_change_pct,
+         purchase_rate_of_views_pct,
+         lag(purchase_rate_of_views_pct) OVER (ORDER BY week_start) AS prev_purchase_rate_of_views_pct
+  FROM weekly_prev
+)"""
+
+WEEKLY_TREND_SQL = rollup_sql("SELECT * FROM weekly_trend", [WEEKLY_TREND_CTE])
 
 HOURLY_PATTERN_SQL = rollup_sql("""
 SELECT event_hour, views, carts, purchases, 100.0::DOUBLE * purchases / NULLIF(views, 0) AS purchase_rate_of_views_pct,
@@ -157,7 +166,7 @@ FROM (SELECT day_of_week, count(*) AS n_days, avg(n_views) AS avg_views, avg(n_c
              CAST(SUM(CAST(revenue AS DECIMAL(38,4))) AS DOUBLE) / count(revenue) AS avg_revenue
       FROM agg_daily_funnel GROUP BY day_of_week)""")
 
-_CATEGORY_MONTHS_CTE = """
+CATEGORY_MONTHS_CTE = """
 category_months AS (
   SELECT COALESCE(category_code, 'Uncategorized') AS category, CAST(date_trunc('month', event_date) AS DATE) AS month,
          count(*) FILTER (WHERE event_type = 'view') AS views,
@@ -171,12 +180,17 @@ SELECT category, month, views, purchases, conversion_pct, prev_month_conversion_
 FROM (SELECT *, lag(conversion_pct) OVER (PARTITION BY category ORDER BY month) AS prev_month_conversion_pct
       FROM (SELECT *, round(100.0::DOUBLE * purchases / NULLIF(views, 0) * 1000.0::DOUBLE) / 1000.0::DOUBLE
                      AS conversion_pct
-            FROM category_months WHERE views >= 500))""", [_CATEGORY_MONTHS_CTE])
+            FROM category_months WHERE views >= 500))""", [CATEGORY_MONTHS_CTE])
+
+CATEGORY_MOVERS_CTE = """
+category_movers AS (
+  SELECT category, a_conversion_pct, b_conversion_pct, b_conversion_pct - a_conversion_pct AS conversion_pct_change
+  FROM (SELECT a.category, 100.0::DOUBLE * a.purchases / NULLIF(a.views, 0) AS a_conversion_pct,
+               100.0::DOUBLE * b.purchases / NULLIF(b.views, 0) AS b_conversion_pct
+        FROM category_months a JOIN category_months b ON a.category = b.category
+        WHERE a.month = DATE '2026-03-01' AND b.month = DATE '2026-04-01' AND a.views >= 500 AND b.views >= 500)
+)"""
 
 CATEGORY_MOVERS_SQL = rollup_sql("""
-SELECT category, a_conversion_pct, b_conversion_pct, b_conversion_pct - a_conversion_pct AS conversion_pct_change
-FROM (SELECT a.category, 100.0::DOUBLE * a.purchases / NULLIF(a.views, 0) AS a_conversion_pct,
-             100.0::DOUBLE * b.purchases / NULLIF(b.views, 0) AS b_conversion_pct
-      FROM category_months a JOIN category_months b ON a.category = b.category
-      WHERE a.month = DATE '2026-03-01' AND b.month = DATE '2026-04-01' AND a.views >= 500 AND b.views >= 500)
-ORDER BY abs(conversion_pct_change) DESC NULLS LAST, category LIMIT 20""", [_CATEGORY_MONTHS_CTE])
+SELECT * FROM category_movers ORDER BY abs(conversion_pct_change) DESC NULLS LAST, category LIMIT 20""",
+                                 [CATEGORY_MONTHS_CTE, CATEGORY_MOVERS_CTE])

@@ -41,8 +41,6 @@ class EventTables:
     def _get(self, name: str, build):
         if name in self._stored:
             return self._stored[name]
-        if self._raw is None:
-            raise ValueError(f"no raw events to derive {name}")
         return build()
 
     @property
@@ -53,7 +51,7 @@ class EventTables:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._get("fact_events", lambda: model.fact_events(self._raw))
+        return self._get("fact_events", lambda: model.fact_events(self.raw))
 
     @cached_property
     def dim_product(self) -> DataFrame:
