@@ -38,9 +38,15 @@ DELIVERIES = ("shop_events", "event_backfill")
 
 
 def parse_event_time(text: str | Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS UTC' text as a zoneless timestamp holding that UTC time."""
+    """'YYYY-MM-DD HH:MM:SS UTC' text as a zoneless timestamp holding that UTC time.
+
+    Text of exactly that shape takes the fast path - its first 19 characters
+    cast to a timestamp - and anything else goes through the strict pattern.
+    """
     col = F.col(text) if isinstance(text, str) else text
-    return F.to_timestamp_ntz(col, F.lit(EVENT_TIME_FORMAT))
+    well_formed = col.endswith(" UTC") & (F.length(col) == 23)
+    return (F.when(well_formed, F.substring(col, 1, 19).cast("timestamp_ntz"))
+            .otherwise(F.to_timestamp_ntz(col, F.lit(EVENT_TIME_FORMAT))))
 
 
 def _csv_header(spark: SparkSession, path: str) -> list[str]:
