@@ -8,6 +8,7 @@ lineage: a lost executor costs one stage, not the whole build.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,36 +63,56 @@ def manifest(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     return out
 
 
+# Build waves: every table of a wave depends only on tables of earlier waves.
+BUILD_WAVES = [["fact_events"],
+               ["dim_product", "session_summary", "session_product_funnel", "agg_daily_funnel", "agg_user_metrics"],
+               ["dim_category", "agg_product_metrics", "agg_category_metrics", "agg_brand_metrics",
+                "agg_price_band_metrics"]]
+
+
+def run_concurrently(tasks: list, max_workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads so their jobs share the cluster."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: bool = True) -> DataFrame:
     """Build the eleven modelled tables under ``root`` and return their row counts.
 
     With ``resume``, a table whose write completed is kept unless a table it
     depends on is rebuilt; the six rollups are always rebuilt. Each table is
-    marked complete only by its committed write.
+    marked complete only by its committed write. Tables of one wave are
+    independent and are written concurrently.
     """
     rebuilt: set[str] = set()
     stored = EventTables(stored={})
-    for name in TABLE_NAMES:
-        keep = (resume and name not in ROLLUPS and table_complete(spark, root, name)
-                and not any(dep in rebuilt for dep in DEPENDS_ON[name]))
-        if not keep:
-            df = _derive(name, stored, raw)
-            metrics = {"rows": F.count(F.lit(1))}
-            if name == "session_summary":
-                metrics["invalid_sessions"] = F.count_if(~F.col("is_valid_session"))
-            if name == "session_product_funnel":
-                metrics["purchases_without_cart"] = F.count_if("purchased_without_cart")
-            if name == "fact_events":
-                raw_obs = Observation("raw_rows")
-                df = model.fact_events(raw.observe(raw_obs, F.count(F.lit(1)).alias("raw_rows")))
+
+    def build(name: str):
+        df = _derive(name, stored, raw)
+        metrics = {"rows": F.count(F.lit(1))}
+        if name == "session_summary":
+            metrics["invalid_sessions"] = F.count_if(~F.col("is_valid_session"))
+        if name == "session_product_funnel":
+            metrics["purchases_without_cart"] = F.count_if("purchased_without_cart")
+        if name == "fact_events":
+            raw_obs = Observation("raw_rows")
+            df = model.fact_events(raw.observe(raw_obs, F.count(F.lit(1)).alias("raw_rows")))
             got = _write_observed(df, root, name, metrics)
-            if name == "fact_events":
-                log.info("raw rows %s, deduplicated rows %s", raw_obs.get.get("raw_rows"), got.get("rows"))
-            else:
-                log.info("built %s: %s", name, got)
-            rebuilt.add(name)
-        stored._stored[name] = read_stored(spark, root, name)
-        if name == "dim_product" and name in rebuilt:
+            log.info("raw rows %s, deduplicated rows %s", raw_obs.get.get("raw_rows"), got.get("rows"))
+        else:
+            log.info("built %s: %s", name, _write_observed(df, root, name, metrics))
+
+    for wave in BUILD_WAVES:
+        todo = [name for name in wave
+                if not (resume and name not in ROLLUPS and table_complete(spark, root, name)
+                        and not any(dep in rebuilt for dep in DEPENDS_ON[name]))]
+        run_concurrently([lambda n=name: build(n) for name in todo])
+        rebuilt.update(todo)
+        for name in wave:
+            stored._stored[name] = read_stored(spark, root, name)
+        if "dim_product" in todo:
             several = model.products_with_several_triples(stored._stored["fact_events"]).first()[0]
             log.info("products with more than one attribute triple: %s", several)
     return manifest(spark, root, TABLE_NAMES)
@@ -197,11 +218,10 @@ def export_serving_snapshot(spark: SparkSession, tables: EventTables, out_root:
 
     Readers of the snapshot only filter, sort and limit these tables.
     """
-    for name in SNAPSHOT_COPIES:
-        write_table(tables.table(name), out_root, name)
-    for name, df in snapshot_reports(tables).items():
-        write_table(df.coalesce(1), out_root, name)
-    return manifest(spark, out_root, SNAPSHOT_COPIES + list(snapshot_reports(tables)))
+    reports = snapshot_reports(tables)
+    run_concurrently([lambda n=name: write_table(tables.table(n), out_root, n) for name in SNAPSHOT_COPIES]
+                     + [lambda n=name, df=df: write_table(df.coalesce(1), out_root, n) for name, df in reports.items()])
+    return manifest(spark, out_root, SNAPSHOT_COPIES + list(reports))
 
 
 def query_tables(spark: SparkSession, tables: EventTables, sql: str, args: dict | None = None) -> DataFrame:
@@ -216,11 +236,10 @@ def query_tables(spark: SparkSession, tables: EventTables, sql: str, args: dict
 
 def profile_raw_events(spark: SparkSession, raw: DataFrame, report_root: str) -> DataFrame:
     """Run the thirteen profile checks, write each full result under ``report_root``, return row counts."""
-    names = []
-    for name, check in profile_checks().items():
-        write_table(check(raw).coalesce(1), report_root, name)
-        names.append(name)
-    rows = manifest(spark, report_root, names)
+    checks = profile_checks()
+    run_concurrently([lambda n=name, c=check: write_table(c(raw).coalesce(1), report_root, n)
+                      for name, check in checks.items()])
+    rows = manifest(spark, report_root, list(checks))
     return rows.select(F.col("table_name").alias("check_name"), "n_rows")
 
 
