@@ -264,12 +264,13 @@ def load_missing_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-count reconciliation of a build from both deliveries."""
-    return reconcile_row_counts(EventTables.from_folder(spark, data_dir))
+    return reconcile_row_counts(EventTables.from_folder(spark, data_dir, checkpoint_fact=True))
 
 
 def export_serving_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the serving snapshot of both deliveries into a fresh folder; return its manifest."""
-    return export_serving_snapshot(spark, EventTables.from_folder(spark, data_dir), work_dir(spark, "snapshot"))
+    return export_serving_snapshot(spark, EventTables.from_folder(spark, data_dir, checkpoint_fact=True),
+                                   work_dir(spark, "snapshot"))
 
 
 # Example of caller-supplied SQL: daily purchases and revenue on busy days.

@@ -21,6 +21,11 @@ def _t(spark: SparkSession, data_dir: str) -> EventTables:
     return EventTables.from_folder(spark, data_dir)
 
 
+def _shared(spark: SparkSession, data_dir: str) -> EventTables:
+    """Tables for jobs that read the fact along several paths: the fact is checkpointed once."""
+    return EventTables.from_folder(spark, data_dir, checkpoint_fact=True)
+
+
 # --- raw log and modelled tables -------------------------------------------
 
 def union_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def build_daily_funnel(spark, data_dir):
 
 def build_product_metrics(spark, data_dir):
     """The product rollup."""
-    return _t(spark, data_dir).products
+    return _shared(spark, data_dir).products
 
 
 def build_category_metrics(spark, data_dir):
@@ -153,7 +158,7 @@ def abandonment_by_price_band(spark, data_dir):
 
 def overview_kpis(spark, data_dir):
     """Headline figures."""
-    t = _t(spark, data_dir)
+    t = _shared(spark, data_dir)
     return funnel.overview_kpis(t.fact, t.sessions, t.pairs)
 
 
@@ -164,14 +169,14 @@ def filtered_funnel(spark, data_dir):
 
 def dimension_funnel(spark, data_dir):
     """Funnel of one category, brand or band per request, from its rollup."""
-    t = _t(spark, data_dir)
+    t = _shared(spark, data_dir)
     return funnel.dimension_funnel(t.categories, t.brands, t.bands,
                                    input_table(spark, data_dir, "dimension_requests"))
 
 
 def filter_options(spark, data_dir):
     """Values offered in the dashboard filters."""
-    t = _t(spark, data_dir)
+    t = _shared(spark, data_dir)
     return funnel.filter_options(t.categories, t.brands)
 
 
@@ -179,32 +184,32 @@ def filter_options(spark, data_dir):
 
 def top_products_by_conversion(spark, data_dir):
     """Best-converting products with enough viewing sessions."""
-    return products.top_products_by_conversion(_t(spark, data_dir).products)
+    return products.top_products_by_conversion(_shared(spark, data_dir).products)
 
 
 def top_products(spark, data_dir):
     """Top products by views, purchases, conversion and revenue."""
-    return products.top_products(_t(spark, data_dir).products)
+    return products.top_products(_shared(spark, data_dir).products)
 
 
 def high_traffic_low_conversion(spark, data_dir):
     """Busiest-quartile products with bottom-quarter conversion."""
-    return products.high_traffic_low_conversion(_t(spark, data_dir).products)
+    return products.high_traffic_low_conversion(_shared(spark, data_dir).products)
 
 
 def carted_not_purchased(spark, data_dir):
     """Often-carted products rarely bought after carting."""
-    return products.carted_not_purchased(_t(spark, data_dir).products)
+    return products.carted_not_purchased(_shared(spark, data_dir).products)
 
 
 def product_quadrants(spark, data_dir):
     """Products split at median traffic and conversion."""
-    return products.product_quadrants(_t(spark, data_dir).products)
+    return products.product_quadrants(_shared(spark, data_dir).products)
 
 
 def revenue_pareto(spark, data_dir):
     """Revenue concentration over the top products."""
-    return products.revenue_pareto(_t(spark, data_dir).products)
+    return products.revenue_pareto(_shared(spark, data_dir).products)
 
 
 def product_lifecycle(spark, data_dir):
@@ -279,7 +284,7 @@ def category_price_band_conversion(spark, data_dir):
 
 def price_decile_conversion(spark, data_dir):
     """Conversion by product price decile."""
-    return pricing.price_decile_conversion(_t(spark, data_dir).products)
+    return pricing.price_decile_conversion(_shared(spark, data_dir).products)
 
 
 # --- users ------------------------------------------------------------------
@@ -360,13 +365,13 @@ def price_band_extremes(spark, data_dir):
 
 def latest_week_change(spark, data_dir):
     """The latest week's change with the top category mover."""
-    t = _t(spark, data_dir)
+    t = _shared(spark, data_dir)
     return insights.latest_week_change(t.daily, t.fact)
 
 
 def insight_feed(spark, data_dir):
     """Up to eight ranked findings."""
-    t = _t(spark, data_dir)
+    t = _shared(spark, data_dir)
     return insights.insight_feed(t.categories, t.pairs, t.bands, t.products)
 
 
@@ -377,7 +382,7 @@ def route_questions(spark, data_dir):
 
 def answer_questions(spark, data_dir):
     """Each analyst question answered from its report."""
-    return questions.answer_questions(input_table(spark, data_dir, "analyst_questions"), _t(spark, data_dir))
+    return questions.answer_questions(input_table(spark, data_dir, "analyst_questions"), _shared(spark, data_dir))
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (

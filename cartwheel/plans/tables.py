@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import model, rollups
+from cartwheel.session import checkpoint_root
 from cartwheel.sources.events import read_event_log, read_table
 
 # Names of the eleven modelled tables, in build order.
@@ -24,14 +25,21 @@ TABLE_NAMES = ["fact_events", "dim_product", "dim_category", "session_summary",
 class EventTables:
     """The modelled tables of one raw event log, each derived lazily."""
 
-    def __init__(self, raw: DataFrame | None = None, stored: dict[str, DataFrame] | None = None):
+    def __init__(self, raw: DataFrame | None = None, stored: dict[str, DataFrame] | None = None,
+                 checkpoint_fact: bool = False):
         self._raw = raw
         self._stored = dict(stored or {})
+        self._checkpoint_fact = checkpoint_fact
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "EventTables":
-        """Tables of the deliveries stored in ``data_dir``."""
-        return cls(read_event_log(spark, data_dir))
+    def from_folder(cls, spark: SparkSession, data_dir: str, checkpoint_fact: bool = False) -> "EventTables":
+        """Tables of the deliveries stored in ``data_dir``.
+
+        With ``checkpoint_fact`` the clean fact is written once to the shared
+        checkpoint folder, so a query that reads it along several paths
+        (events, pairs, dimensions) deduplicates the log only once.
+        """
+        return cls(read_event_log(spark, data_dir), checkpoint_fact=checkpoint_fact)
 
     @classmethod
     def from_built(cls, spark: SparkSession, root: str) -> "EventTables":
@@ -51,7 +59,14 @@ class EventTables:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._get("fact_events", lambda: model.fact_events(self.raw))
+        return self._get("fact_events", self._derive_fact)
+
+    def _derive_fact(self) -> DataFrame:
+        fact = model.fact_events(self.raw)
+        if self._checkpoint_fact:
+            checkpoint_root(fact.sparkSession)
+            fact = fact.checkpoint(eager=True)
+        return fact
 
     @cached_property
     def dim_product(self) -> DataFrame:
