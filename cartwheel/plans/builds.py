@@ -165,6 +165,54 @@ def load_missing_periods(spark: SparkSession, delivery: DataFrame, root: str) ->
     return read_stored(spark, root, "fact_events").select(*FACT_COLUMNS)
 
 
+def build_table(spark: SparkSession, tables: EventTables, name: str, root: str) -> DataFrame:
+    """Write one modelled table under ``root``, log its counts, and return it as stored.
+
+    The fact logs raw and deduplicated rows, sessions the invalid ones, pairs
+    the purchases without a cart, and the product dimension how many products
+    carry more than one attribute triple. The returned table keeps the
+    built column order.
+    """
+    df = tables.table(name)
+    columns = df.columns
+    metrics = {"rows": F.count(F.lit(1))}
+    if name == "session_summary":
+        metrics["invalid_sessions"] = F.count_if(~F.col("is_valid_session"))
+    if name == "session_product_funnel":
+        metrics["purchases_without_cart"] = F.count_if("purchased_without_cart")
+    if name == "fact_events":
+        raw_obs = Observation("raw_rows")
+        df = model.fact_events(tables.raw.observe(raw_obs, F.count(F.lit(1)).alias("raw_rows")))
+        got = _write_observed(df, root, name, metrics)
+        log.info("raw rows %s, deduplicated rows %s", raw_obs.get.get("raw_rows"), got.get("rows"))
+    else:
+        log.info("built %s: %s", name, _write_observed(df, root, name, metrics))
+    if name == "dim_product":
+        several = model.products_with_several_triples(tables.fact).first()[0]
+        log.info("products with more than one attribute triple: %s", several)
+    return read_stored(spark, root, name).select(*columns)
+
+
+def build_table_job(name: str):
+    """A job of (spark, folder) that builds one modelled table from both deliveries into a fresh folder."""
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return build_table(spark, EventTables.from_folder(spark, data_dir), name, work_dir(spark, name))
+    job.__name__ = f"build_{name}"
+    job.__doc__ = f"Build and write {name} from the deliveries in a folder; return the stored table."
+    return job
+
+
+def read_snapshot(spark: SparkSession, root: str, name: str, where=None, order_by=None,
+                  limit: int | None = None) -> DataFrame:
+    """Read one serving-snapshot table: readers only filter, sort and limit."""
+    df = read_stored(spark, root, name)
+    if where is not None:
+        df = df.where(where)
+    if order_by is not None:
+        df = df.orderBy(*order_by) if isinstance(order_by, (list, tuple)) else df.orderBy(order_by)
+    return df.limit(limit) if limit is not None else df
+
+
 # The fifteen metrics of the build reconciliation, in report order.
 RECONCILE_METRICS = ["raw_rows", "fact_rows", "duplicates_removed", "dim_product_rows", "dim_category_rows",
                      "session_rows", "pair_rows", "daily_rows", "product_metric_rows", "category_metric_rows",

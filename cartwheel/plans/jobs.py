@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import (catalog, funnel, insights, model, pricing, products, quality, questions,
                                  trends, users)
+from cartwheel.plans import builds
 from cartwheel.plans.tables import EventTables, input_table
+from cartwheel.session import work_dir
 from cartwheel.sources.events import read_event_log
 
 
@@ -21,6 +23,12 @@ def _t(spark: SparkSession, data_dir: str) -> EventTables:
     return EventTables.from_folder(spark, data_dir)
 
 
+def _build(spark: SparkSession, data_dir: str, name: str, shared: bool = False) -> DataFrame:
+    """Build one modelled table from the deliveries and write it to a fresh folder under the checkpoint root."""
+    tables = EventTables.from_folder(spark, data_dir, checkpoint_fact=shared)
+    return builds.build_table(spark, tables, name, work_dir(spark, name))
+
+
 def _shared(spark: SparkSession, data_dir: str) -> EventTables:
     """Tables for jobs that read the fact along several paths: the fact is checkpointed once."""
     return EventTables.from_folder(spark, data_dir, checkpoint_fact=True)
@@ -34,58 +42,58 @@ def union_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_events(spark, data_dir):
-    """The clean, deduplicated event fact."""
-    return _t(spark, data_dir).fact
+    """The clean, deduplicated event fact, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "fact_events")
 
 
 def build_dim_product(spark, data_dir):
-    """The product dimension with canonical attributes."""
-    return _t(spark, data_dir).dim_product
+    """The product dimension with canonical attributes, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "dim_product")
 
 
 def build_dim_category(spark, data_dir):
-    """The category dimension over canonical codes."""
-    return _t(spark, data_dir).dim_category
+    """The category dimension over canonical codes, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "dim_category")
 
 
 def build_session_summary(spark, data_dir):
-    """One row per session."""
-    return _t(spark, data_dir).sessions
+    """One row per session, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "session_summary")
 
 
 def build_session_product_funnel(spark, data_dir):
-    """One row per session and product with its ordered funnel."""
-    return _t(spark, data_dir).pairs
+    """One row per session and product with its ordered funnel, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "session_product_funnel")
 
 
 def build_daily_funnel(spark, data_dir):
-    """The daily rollup."""
-    return _t(spark, data_dir).daily
+    """The daily rollup, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "agg_daily_funnel")
 
 
 def build_product_metrics(spark, data_dir):
-    """The product rollup."""
-    return _shared(spark, data_dir).products
+    """The product rollup, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "agg_product_metrics", shared=True)
 
 
 def build_category_metrics(spark, data_dir):
-    """The category rollup."""
-    return _t(spark, data_dir).categories
+    """The category rollup, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "agg_category_metrics")
 
 
 def build_brand_metrics(spark, data_dir):
-    """The brand rollup."""
-    return _t(spark, data_dir).brands
+    """The brand rollup, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "agg_brand_metrics")
 
 
 def build_price_band_metrics(spark, data_dir):
-    """The price-band rollup."""
-    return _t(spark, data_dir).bands
+    """The price-band rollup, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "agg_price_band_metrics")
 
 
 def build_user_metrics(spark, data_dir):
-    """The user rollup."""
-    return _t(spark, data_dir).users
+    """The user rollup, written to a fresh folder under the checkpoint root."""
+    return _build(spark, data_dir, "agg_user_metrics")
 
 
 # --- profile checks ---------------------------------------------------------
@@ -387,4 +395,4 @@ def answer_questions(spark, data_dir):
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "DataFrame", "SparkSession", "EventTables", "annotations", "catalog", "funnel", "input_table", "insights",
-    "model", "pricing", "products", "quality", "questions", "read_event_log", "trends", "users")]
+    "model", "pricing", "builds", "work_dir", "products", "quality", "questions", "read_event_log", "trends", "users")]
