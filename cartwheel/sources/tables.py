@@ -34,7 +34,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: str | None = None) -> None:
-    """Overwrite one table. Date-partitioned tables only replace the date folders they contain."""
+    """Overwrite one table. Date-partitioned tables only replace the date folders they contain.
+
+    A partitioned write is rebalanced on its partition column first: AQE then
+    gives each date a few well-sized files instead of one small file per task
+    and date, and splits a heavy date across several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode",
                                                "dynamic" if partition_by else "static")
     if partition_by:
