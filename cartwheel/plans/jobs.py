@@ -66,6 +66,15 @@ def build_session_product_funnel(spark, data_dir):
     return _build(spark, data_dir, "session_product_funnel")
 
 
+def session_product_funnel_by_day(spark, data_dir):
+    """Session-by-product pairs split at every midnight, the form a day-by-day chunked load produces.
+
+    Comparing its size and abandonment with the unsplit pairs shows how much a
+    chunked build inflates pairs and turns late purchases into abandonments.
+    """
+    return model.session_product_funnel(_t(spark, data_dir).fact, split_by="day")
+
+
 def build_daily_funnel(spark, data_dir):
     """The daily rollup, written to a fresh folder under the checkpoint root."""
     return _build(spark, data_dir, "agg_daily_funnel")
