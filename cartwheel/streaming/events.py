@@ -12,8 +12,8 @@ Each micro-batch of newly arrived rows is handled in ``foreachBatch``:
    folder of the daily table replaced, so late rows update days already
    emitted;
 4. every session touched by new events is recomputed over all of its events
-   and the session table's hash buckets holding them are replaced, so a late
-   event reopens its session.
+   (read only from the dates the session spans) and the session table's hash
+   buckets holding them are replaced, so a late event reopens its session.
 
 Progress is checkpointed by Structured Streaming, and steps 2-4 are
 recomputed from stored data rather than added up, so replaying a batch gives
@@ -87,24 +87,43 @@ class _BatchWriter:
         new = new.select(*FACT_COLUMNS).checkpoint(eager=True)
         (new.write.mode("overwrite").partitionBy("event_date")
          .parquet(f"{self.fact_path}/batch_id={batch_id}"))
+        if new.isEmpty():
+            return
         fact = spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
         if "daily" in self.outputs:
             days = rollups.daily_funnel(fact.where(F.col("event_date").isin(dates))).checkpoint(eager=True)
             (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
              .parquet(f"{self.root}/agg_daily_funnel"))
         if "sessions" in self.outputs:
-            touched = new.select("user_session").distinct()
-            fresh = model.session_summary(fact.join(touched, "user_session", "left_semi"))
-            sessions_path = f"{self.root}/session_summary"
+            self._refresh_sessions(spark, new, fact)
+
+    def _refresh_sessions(self, spark: SparkSession, new: DataFrame, fact: DataFrame) -> None:
+        """Recompute the sessions touched by ``new`` and replace the hash buckets that hold them.
+
+        All events of a session lie between its first and last event date, so
+        the fact is read only for the dates spanned by the touched sessions'
+        old rows and their new events; date folders outside are pruned.
+        """
+        sessions_path = f"{self.root}/session_summary"
+        spans = new.groupBy("user_session").agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
+        touched = spans.select("user_session")
+        old = spark.read.parquet(sessions_path) if path_exists(spark, sessions_path) else None
+        if old is not None:
+            old_spans = old.join(touched, "user_session", "left_semi").select(
+                "user_session", F.to_date("session_start").alias("lo"), F.to_date("session_end").alias("hi"))
+            spans = spans.unionByName(old_spans)
+        # the distinct calendar days spanned: bounded by the days the log covers
+        days = [r[0] for r in spans.select(F.explode(F.sequence("lo", "hi")).alias("d")).distinct().collect()]
+        events = fact.where(F.col("event_date").isin(days)).join(touched, "user_session", "left_semi")
+        fresh = model.session_summary(events)
+        if old is not None:
             buckets = touched.select(_session_bucket().alias("session_bucket")).distinct()
-            if path_exists(spark, sessions_path):
-                old = spark.read.parquet(sessions_path)
-                kept = (old.join(F.broadcast(buckets), "session_bucket", "left_semi")
-                        .join(touched, "user_session", "left_anti").drop("session_bucket"))
-                fresh = kept.unionByName(fresh)
-            out = fresh.withColumn("session_bucket", _session_bucket()).checkpoint(eager=True)
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("session_bucket")
-             .parquet(sessions_path))
+            kept = (old.join(F.broadcast(buckets), "session_bucket", "left_semi")
+                    .join(touched, "user_session", "left_anti").drop("session_bucket"))
+            fresh = kept.unionByName(fresh)
+        out = fresh.withColumn("session_bucket", _session_bucket()).checkpoint(eager=True)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("session_bucket")
+         .parquet(sessions_path))
 
 
 def stream_event_tables(spark: SparkSession, deliveries: Mapping[str, str], out_root: str,
