@@ -135,7 +135,7 @@ def load_missing_periods(spark: SparkSession, delivery: DataFrame, root: str) ->
     if new_rows.isEmpty():
         log.info("no new dates to load")
         return read_stored(spark, root, "fact_events").select(*FACT_COLUMNS)
-    write_table(new_rows, root, "fact_events", "event_date")
+    write_table(new_rows, root, "fact_events", "event_date", only_present_partitions=True)
     fact = read_stored(spark, root, "fact_events")
     touched = new_rows.select("user_session").distinct()
     events = fact.join(touched, "user_session", "left_semi")
@@ -153,7 +153,7 @@ def load_missing_periods(spark: SparkSession, delivery: DataFrame, root: str) ->
     dates = old_touched.select("event_date").unionByName(fresh_pairs.select("event_date")).distinct()
     kept = (pairs.join(F.broadcast(dates), "event_date", "left_semi").join(touched, "user_session", "left_anti"))
     rewritten = kept.unionByName(fresh_pairs.select(*kept.columns)).checkpoint(eager=True)
-    write_table(rewritten, root, "session_product_funnel", "event_date")
+    write_table(rewritten, root, "session_product_funnel", "event_date", only_present_partitions=True)
 
     # dimensions and rollups follow from the updated fact and pairs
     stored = EventTables(stored={"fact_events": read_stored(spark, root, "fact_events")})

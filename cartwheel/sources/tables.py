@@ -33,8 +33,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: str | None = None) -> None:
-    """Overwrite one table. Date-partitioned tables only replace the date folders they contain.
+def write_table(df: DataFrame, root: str, name: str, partition_by: str | None = None,
+                only_present_partitions: bool = False) -> None:
+    """Overwrite one table; with ``only_present_partitions``, replace only the date folders the rows hold.
 
     A partitioned write is rebalanced on its partition column first: AQE then
     gives each date a few well-sized files instead of one small file per task
@@ -42,8 +43,8 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: str | None =
     """
     if partition_by:
         df = df.hint("rebalance", partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode",
-                                               "dynamic" if partition_by else "static")
+    writer = df.write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic" if partition_by and only_present_partitions else "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(table_path(root, name))
