@@ -57,6 +57,14 @@ def top_products(products: DataFrame, n: int = 25, min_viewing_for_conversion: i
     return out
 
 
+def top_products_by(products: DataFrame, by: str = "views", n: int = 25,
+                    min_viewing_for_conversion: int = 200) -> DataFrame:
+    """One ranked list: the first n products by views, purchases, conversion or revenue (unknown means views)."""
+    measures = dict(TOP_PRODUCT_ORDERINGS)
+    name = by if by in measures else "views"
+    return top_products(products, n, min_viewing_for_conversion).where(F.col("ranked_by") == name)
+
+
 def high_traffic_low_conversion(products: DataFrame, min_viewing: int = 200, top_n: int | None = 30) -> DataFrame:
     """Products in the busiest traffic quartile whose conversion is in the bottom quarter, busiest first."""
     q = products.where(F.col("viewing_sessions") >= min_viewing).select(

@@ -1,5 +1,8 @@
 """Reports without a fixed output: checked against the reports they are drawn from."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import catalog, funnel, insights, products, questions
@@ -63,3 +66,21 @@ def test_snapshot_abandonment_keeps_every_category(spark, sf001):
     every = funnel.abandonment_by_category(t.pairs, min_carts=0, top_n=None)
     labels = t.pairs.select(F.coalesce("category_code", F.lit("Uncategorized"))).distinct().count()
     assert every.count() == labels
+
+
+def test_single_request_forms_agree_with_table_forms(spark, sf001):
+    t = EventTables.from_folder(spark, sf001)
+    one = funnel.funnel_for_filters(t.pairs, price_band="$50-100", start_date="2026-03-10",
+                                    end_date=dt.date(2026, 4, 2)).first()
+    req = spark.createDataFrame([(1, None, "", "$50-100", dt.date(2026, 3, 10), dt.date(2026, 4, 2))],
+                                "request_id long, category_code string, brand string, price_band string, "
+                                "start_date date, end_date date")
+    table = funnel.filtered_funnel(t.pairs, req).first()
+    assert one.asDict() == {k: v for k, v in table.asDict().items() if k != "request_id"}
+    band = funnel.funnel_for_dimension(t.categories, t.brands, t.bands, "price_band", "$0-25").first()
+    assert band["viewing_sessions"] == t.bands.where("price_band = '$0-25'").first()["viewing_sessions"]
+    with pytest.raises(ValueError):
+        funnel.funnel_for_dimension(t.categories, t.brands, t.bands, "colour", "red")
+    assert products.top_products_by(t.products, "nonsense", 5).select("ranked_by").distinct().first()[0] == "views"
+    assert catalog.top_categories_by(t.categories, "nonsense", 3, 50).select("ranked_by").distinct().first()[0] == \
+        "revenue"
