@@ -115,6 +115,10 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
         if "dim_product" in todo:
             several = model.products_with_several_triples(stored._stored["fact_events"]).first()[0]
             log.info("products with more than one attribute triple: %s", several)
+        if "session_product_funnel" in wave:
+            # the four attribute rollups of the next wave share one scan of the fact and of the pairs
+            stored._stored["event_summary"] = rollups.event_summary(stored._stored["fact_events"]).checkpoint()
+            stored._stored["pair_summary"] = rollups.pair_summary(stored._stored["session_product_funnel"]).checkpoint()
     return manifest(spark, root, TABLE_NAMES)
 
 

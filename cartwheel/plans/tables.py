@@ -84,6 +84,16 @@ class EventTables:
     def pairs(self) -> DataFrame:
         return self._get("session_product_funnel", lambda: model.session_product_funnel(self.fact))
 
+    @cached_property
+    def event_summary(self) -> DataFrame:
+        """Clean events per (product, category_code, brand, price_band): the input of four rollups."""
+        return self._get("event_summary", lambda: rollups.event_summary(self.fact))
+
+    @cached_property
+    def pair_summary(self) -> DataFrame:
+        """Pair flag counts per (product, category_code, brand, price_band)."""
+        return self._get("pair_summary", lambda: rollups.pair_summary(self.pairs))
+
     @cached_property
     def daily(self) -> DataFrame:
         return self._get("agg_daily_funnel", lambda: rollups.daily_funnel(self.fact))
@@ -91,19 +101,19 @@ class EventTables:
     @cached_property
     def products(self) -> DataFrame:
         return self._get("agg_product_metrics",
-                         lambda: rollups.product_metrics(self.dim_product, self.fact, self.pairs))
+                         lambda: rollups.product_metrics(self.dim_product, self.event_summary, self.pair_summary))
 
     @cached_property
     def categories(self) -> DataFrame:
-        return self._get("agg_category_metrics", lambda: rollups.category_metrics(self.fact, self.pairs))
+        return self._get("agg_category_metrics", lambda: rollups.category_metrics(self.event_summary, self.pair_summary))
 
     @cached_property
     def brands(self) -> DataFrame:
-        return self._get("agg_brand_metrics", lambda: rollups.brand_metrics(self.fact, self.pairs))
+        return self._get("agg_brand_metrics", lambda: rollups.brand_metrics(self.event_summary, self.pair_summary))
 
     @cached_property
     def bands(self) -> DataFrame:
-        return self._get("agg_price_band_metrics", lambda: rollups.price_band_metrics(self.fact, self.pairs))
+        return self._get("agg_price_band_metrics", lambda: rollups.price_band_metrics(self.event_summary, self.pair_summary))
 
     @cached_property
     def users(self) -> DataFrame:
