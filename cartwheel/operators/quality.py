@@ -24,10 +24,40 @@ CARDINALITY_COLUMNS = [("user_id", "distinct_users"), ("user_session", "distinct
                        ("category_code", "distinct_category_codes"), ("brand", "distinct_brands")]
 
 
+def source_totals(raw: DataFrame) -> DataFrame:
+    """One row per delivery with every simple count and range of the profile, from one scan.
+
+    Row counts, time range, price statistics and NULL counts of the raw log
+    are all sums, minimums or maximums, so the per-delivery rows combine into
+    the log-wide figures. A table that already holds these totals is returned
+    as it is.
+    """
+    if "_rows" in raw.columns:
+        return raw
+    return raw.groupBy("source").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("event_time").alias("_min_time"), F.max("event_time").alias("_max_time"),
+        F.min("price").alias("_min_price"), F.max("price").alias("_max_price"),
+        F.sum(F.col("price").cast("decimal(38,4)")).alias("_price_sum"), F.count("price").alias("_price_n"),
+        F.count_if(F.col("price") < 0).alias("_negative"), F.count_if(F.col("price") == 0).alias("_zero"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in RAW_COLUMNS])
+
+
+def _log_totals(raw: DataFrame) -> DataFrame:
+    t = source_totals(raw)
+    return t.agg(
+        F.sum("_rows").alias("_rows"), F.min("_min_time").alias("_min_time"), F.max("_max_time").alias("_max_time"),
+        F.min("_min_price").alias("_min_price"), F.max("_max_price").alias("_max_price"),
+        F.sum("_price_sum").alias("_price_sum"), F.sum("_price_n").alias("_price_n"),
+        F.sum("_negative").alias("_negative"), F.sum("_zero").alias("_zero"),
+        *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in RAW_COLUMNS])
+
+
 def rows_per_source(raw: DataFrame) -> DataFrame:
-    """Raw rows per delivery plus a 'total' row."""
-    per = raw.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
-    total = raw.agg(F.lit("total").alias("source"), F.count(F.lit(1)).alias("n_rows"))
+    """Raw rows per delivery plus a 'total' row (``raw`` may be the source totals)."""
+    t = source_totals(raw)
+    per = t.select("source", F.col("_rows").alias("n_rows"))
+    total = t.agg(F.lit("total").alias("source"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("n_rows"))
     return per.unionByName(total)
 
 
@@ -40,8 +70,8 @@ def schema_report(raw: DataFrame) -> DataFrame:
 
 
 def event_time_range(raw: DataFrame) -> DataFrame:
-    """Earliest and latest event time."""
-    return raw.agg(F.min("event_time").alias("min_time"), F.max("event_time").alias("max_time"))
+    """Earliest and latest event time (``raw`` may be the source totals)."""
+    return _log_totals(raw).select(F.col("_min_time").alias("min_time"), F.col("_max_time").alias("max_time"))
 
 
 def event_type_breakdown(raw: DataFrame) -> DataFrame:
@@ -63,12 +93,11 @@ def approx_cardinalities(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 
 def null_rates(raw: DataFrame) -> DataFrame:
-    """Percentage of NULL values in each of the nine raw columns."""
-    counts = raw.agg(F.count(F.lit(1)).alias("_all"),
-                     *[F.count_if(F.col(c).isNull()).alias(c) for c in RAW_COLUMNS])
-    long = counts.select("_all", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("_nulls")) for c in RAW_COLUMNS])))
-    return long.select("column_name", pct("_nulls", "_all").alias("null_pct"))
+    """Percentage of NULL values in each of the nine raw columns (``raw`` may be the source totals)."""
+    counts = _log_totals(raw)
+    long = counts.select("_rows", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_null_{c}").alias("_nulls")) for c in RAW_COLUMNS])))
+    return long.select("column_name", pct("_nulls", "_rows").alias("null_pct"))
 
 
 # Columns compared when counting repeated raw rows (category_code is left out).
@@ -85,16 +114,16 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 
 def price_sanity(raw: DataFrame) -> DataFrame:
     """Price range and mean of non-null prices, and counts of negative and zero prices."""
-    return raw.agg(
-        F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        F.try_divide(F.sum(F.col("price").cast("decimal(38,4)")).cast("double"),
-                     F.count("price").cast("double")).alias("avg_price"),
-        F.count_if(F.col("price") < 0).alias("negative_price_rows"),
-        F.count_if(F.col("price") == 0).alias("zero_price_rows"))
+    t = _log_totals(raw)
+    return t.select(
+        F.col("_min_price").alias("min_price"), F.col("_max_price").alias("max_price"),
+        F.try_divide(F.col("_price_sum").cast("double"), F.col("_price_n").cast("double")).alias("avg_price"),
+        F.coalesce(F.col("_negative"), F.lit(0)).alias("negative_price_rows"),
+        F.coalesce(F.col("_zero"), F.lit(0)).alias("zero_price_rows"))
 
 
 def event_type_domain(raw: DataFrame) -> DataFrame:
-    """Distinct event type values."""
+    """Distinct event type values (``raw`` may be the per-type breakdown)."""
     return raw.select("event_type").distinct()
 
 
@@ -105,10 +134,11 @@ def category_sample(raw: DataFrame, n: int = 20) -> DataFrame:
 
 
 def attribute_coverage(raw: DataFrame) -> DataFrame:
-    """All raw rows and those missing a category code or a brand."""
-    return raw.agg(F.count(F.lit(1)).alias("total_rows"),
-                   F.count_if(F.col("category_code").isNull()).alias("null_category_code"),
-                   F.count_if(F.col("brand").isNull()).alias("null_brand"))
+    """All raw rows and those missing a category code or a brand (``raw`` may be the source totals)."""
+    t = _log_totals(raw)
+    return t.select(*[F.coalesce(F.col(c), F.lit(0)).alias(n) for c, n in
+                      [("_rows", "total_rows"), ("_null_category_code", "null_category_code"),
+                       ("_null_brand", "null_brand")]])
 
 
 def session_integrity(raw: DataFrame) -> DataFrame:
@@ -132,6 +162,11 @@ def approx_daily_distinct(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
         F.approx_count_distinct("user_id", rsd).alias("n_users"))
 
 
+# Checks answered from the per-delivery totals, and from the per-type breakdown.
+FROM_TOTALS = ("rows_per_source", "event_time_range", "null_rates", "price_sanity", "attribute_coverage")
+FROM_BREAKDOWN = ("event_type_domain",)
+
+
 def profile_checks() -> dict:
     """The thirteen profile checks by name, each a function of the raw log."""
     return {

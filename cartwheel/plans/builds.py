@@ -17,7 +17,8 @@ from cartwheel.operators import model, rollups
 from cartwheel.operators.funnel import abandonment_by_category, funnel_stages, overview_kpis
 from cartwheel.operators.model import FACT_COLUMNS, model_sql
 from cartwheel.operators.pricing import category_price_band_conversion
-from cartwheel.operators.quality import profile_checks
+from cartwheel.operators.quality import (FROM_BREAKDOWN, FROM_TOTALS, event_type_breakdown, profile_checks,
+                                        source_totals)
 from cartwheel.operators.trends import category_movers
 from cartwheel.operators.users import new_vs_returning_weekly, repeat_purchase_summary, user_segments
 from cartwheel.plans.tables import TABLE_NAMES, EventTables
@@ -289,8 +290,23 @@ def query_tables(spark: SparkSession, tables: EventTables, sql: str, args: dict
 def profile_raw_events(spark: SparkSession, raw: DataFrame, report_root: str) -> DataFrame:
     """Run the thirteen profile checks, write each full result under ``report_root``, return row counts."""
     checks = profile_checks()
-    run_concurrently([lambda n=name, c=check: write_table(c(raw).coalesce(1), report_root, n)
-                      for name, check in checks.items()])
+
+    def from_totals():
+        # one scan of the log answers five checks
+        totals = source_totals(raw).checkpoint()
+        for name in FROM_TOTALS:
+            write_table(checks[name](totals).coalesce(1), report_root, name)
+
+    def from_breakdown():
+        breakdown = event_type_breakdown(raw).checkpoint()
+        write_table(breakdown.coalesce(1), report_root, "event_type_breakdown")
+        for name in FROM_BREAKDOWN:
+            write_table(checks[name](breakdown).coalesce(1), report_root, name)
+
+    shared = set(FROM_TOTALS) | set(FROM_BREAKDOWN) | {"event_type_breakdown"}
+    own_scan = [lambda n=name, c=check: write_table(c(raw).coalesce(1), report_root, n)
+                for name, check in checks.items() if name not in shared]
+    run_concurrently([from_totals, from_breakdown] + own_scan, max_workers=6)
     rows = manifest(spark, report_root, list(checks))
     return rows.select(F.col("table_name").alias("check_name"), "n_rows")
 
