@@ -115,13 +115,20 @@ def with_rank(df: DataFrame, order_cols: list[str], order: list[Column], name: s
 def exact_median(df: DataFrame, column: str, name: str, partitions: int | None = None) -> DataFrame:
     """One-row DataFrame: the exact median of ``column`` (mean of the two middle values for an even count).
 
-    The values are numbered in parallel and only the one or two middle rows
-    are kept, so no task ever holds all values at once.
+    Equal values are first collapsed into (value, count) rows, so a value
+    shared by a large share of the rows is one row; running counts over the
+    sorted values then locate the one or two middle positions. No task ever
+    holds all values at once.
     """
-    values = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
-    numbered = _prefix(values, [F.col("_v").asc()], F.lit(1), "_rn", partitions, inclusive=True)
+    values = (df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy("_v").agg(F.count(F.lit(1)).alias("_n")))
+    cum = _prefix(values, [F.col("_v").asc()], F.col("_n"), "_cum", partitions, inclusive=True)
     lo = F.floor((F.col("_total") + F.lit(1)) / F.lit(2))
     hi = F.ceil((F.col("_total") + F.lit(1)) / F.lit(2))
-    middle = numbered.where((F.col("_rn") == lo) | (F.col("_rn") == hi))
-    agg = middle.agg(F.min("_v").cast("double").alias("_lo"), F.max("_v").cast("double").alias("_hi"))
+
+    def holds(pos):
+        return (F.col("_cum") - F.col("_n") < pos) & (pos <= F.col("_cum"))
+
+    agg = cum.agg(F.min(F.when(holds(lo), F.col("_v"))).cast("double").alias("_lo"),
+                  F.min(F.when(holds(hi), F.col("_v"))).cast("double").alias("_hi"))
     return agg.select(((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias(name))

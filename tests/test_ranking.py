@@ -52,7 +52,8 @@ def test_dense_rank(spark):
     assert out == {4: 1, 1: 2, 2: 2, 3: 3}
 
 
-@pytest.mark.parametrize("values", [[5], [1, 9], [3, 1, 2], [4, 4, 1, 10, 7, 7], [0.5, 0.25, 0.125, 1.0]])
+@pytest.mark.parametrize("values", [[5], [1, 9], [3, 1, 2], [4, 4, 1, 10, 7, 7], [0.5, 0.25, 0.125, 1.0],
+                                    [0.0] * 50 + [1.0, 2.0, 3.0], [2.0] * 7 + [1.0] * 7])
 def test_exact_median(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
     assert exact_median(df, "v", "m", partitions=3).first()["m"] == pytest.approx(statistics.median(values))
