@@ -143,10 +143,12 @@ def load_missing_periods(spark: SparkSession, delivery: DataFrame, root: str) ->
     write_table(new_rows, root, "fact_events", "event_date", only_present_partitions=True)
     fact = read_stored(spark, root, "fact_events")
     touched = new_rows.select("user_session").distinct()
-    events = fact.join(touched, "user_session", "left_semi")
+    sessions = read_stored(spark, root, "session_summary")
+    # touched sessions have events only on the dates they span, so the other date folders are pruned
+    days = [r[0] for r in model.dates_spanned_by_sessions(new_rows, sessions).collect()]
+    events = fact.where(F.col("event_date").isin(days)).join(touched, "user_session", "left_semi")
 
     # sessions: keep untouched rows, recompute touched ones over all their events
-    sessions = read_stored(spark, root, "session_summary")
     fresh_sessions = model.session_summary(events)
     new_sessions = sessions.join(touched, "user_session", "left_anti").unionByName(fresh_sessions).checkpoint(eager=True)
     write_table(new_sessions, root, "session_summary")

@@ -105,15 +105,9 @@ class _BatchWriter:
         old rows and their new events; date folders outside are pruned.
         """
         sessions_path = f"{self.root}/session_summary"
-        spans = new.groupBy("user_session").agg(F.min("event_date").alias("lo"), F.max("event_date").alias("hi"))
-        touched = spans.select("user_session")
+        touched = new.select("user_session").distinct()
         old = spark.read.parquet(sessions_path) if path_exists(spark, sessions_path) else None
-        if old is not None:
-            old_spans = old.join(touched, "user_session", "left_semi").select(
-                "user_session", F.to_date("session_start").alias("lo"), F.to_date("session_end").alias("hi"))
-            spans = spans.unionByName(old_spans)
-        # the distinct calendar days spanned: bounded by the days the log covers
-        days = [r[0] for r in spans.select(F.explode(F.sequence("lo", "hi")).alias("d")).distinct().collect()]
+        days = [r[0] for r in model.dates_spanned_by_sessions(new, old).collect()]
         events = fact.where(F.col("event_date").isin(days)).join(touched, "user_session", "left_semi")
         fresh = model.session_summary(events)
         if old is not None:
