@@ -50,6 +50,8 @@ def test_load_missing_periods_appends_new_dates_once(spark, data_root):
     stored = EventTables.from_built(spark, root)
     fresh = EventTables(stored={"fact_events": stored.fact})
     assert _rows(stored.sessions) == _rows(model.session_summary(stored.fact))
+    assert _rows(stored.pairs.select(*model.session_product_funnel(stored.fact).columns)) == \
+        _rows(model.session_product_funnel(stored.fact))
     assert _rows(stored.daily) == _rows(fresh.daily)
 
 
