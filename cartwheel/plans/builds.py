@@ -105,6 +105,17 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
         else:
             log.info("built %s: %s", name, _write_observed(df, root, name, metrics))
 
+    def log_several_triples():
+        several = model.products_with_several_triples(stored._stored["fact_events"]).first()[0]
+        log.info("products with more than one attribute triple: %s", several)
+
+    # the four attribute rollups of the last wave share one scan of the fact and of the pairs
+    def store_event_summary():
+        stored._stored["event_summary"] = rollups.event_summary(stored._stored["fact_events"]).checkpoint()
+
+    def store_pair_summary():
+        stored._stored["pair_summary"] = rollups.pair_summary(stored._stored["session_product_funnel"]).checkpoint()
+
     for wave in BUILD_WAVES:
         todo = [name for name in wave
                 if not (resume and name not in ROLLUPS and table_complete(spark, root, name)
@@ -113,13 +124,12 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
         rebuilt.update(todo)
         for name in wave:
             stored._stored[name] = read_stored(spark, root, name)
+        after = []
         if "dim_product" in todo:
-            several = model.products_with_several_triples(stored._stored["fact_events"]).first()[0]
-            log.info("products with more than one attribute triple: %s", several)
+            after.append(log_several_triples)
         if "session_product_funnel" in wave:
-            # the four attribute rollups of the next wave share one scan of the fact and of the pairs
-            stored._stored["event_summary"] = rollups.event_summary(stored._stored["fact_events"]).checkpoint()
-            stored._stored["pair_summary"] = rollups.pair_summary(stored._stored["session_product_funnel"]).checkpoint()
+            after += [store_event_summary, store_pair_summary]
+        run_concurrently(after)
     return manifest(spark, root, TABLE_NAMES)
 
 
