@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import archives, grading, mixing, neighbours, packing, pseudonyms, quality
+from cartwheel.llm import archives, grading, mixing, neighbours, packing, passages, pseudonyms, quality, substrings
 from cartwheel.llm.common import read_table
 from cartwheel.session import work_dir
 
@@ -49,3 +49,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without stretches of 100 bytes that occurred before."""
+    return substrings.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-word passages of documents before it."""
+    return passages.remove_passages(read_table(spark, folder, "documents"))
