@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import archives, grading, mixing, neighbours, packing, passages, pseudonyms, quality, substrings
+from cartwheel.llm import archives, grading, mixing, neighbours, packing, passages, pseudonyms, quality, similar, substrings
 from cartwheel.llm.common import read_table
 from cartwheel.session import work_dir
 
@@ -59,3 +59,8 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 50-word passages of documents before it."""
     return passages.remove_passages(read_table(spark, folder, "documents"))
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar.similar_documents(read_table(spark, folder, "documents"))

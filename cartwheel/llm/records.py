@@ -81,12 +81,14 @@ def _partition(columns: list[np.ndarray], splitters: np.ndarray) -> np.ndarray:
 
 
 def compare_sorted(rows: DataFrame, make: Callable[[pa.RecordBatch], list[np.ndarray]], width: int,
-                   look: Callable[[list[np.ndarray], tuple | None, tuple | None], list], schema: str) -> DataFrame:
+                   look: Callable[[list[np.ndarray], tuple | None, tuple | None], list], schema: str,
+                   keep_last_together: bool = True) -> DataFrame:
     """Turn batches of ``rows`` into records by ``make``, sort these, and apply ``look`` to each range of them.
 
     ``look(columns, before, after)`` gets a range's sorted columns, the last record of the range before it, and its
-    own upper bound, and returns the columns of ``schema``. Records that differ only in the last column always share
-    a range; ``before`` and ``after`` have the highest number there. ``after`` is None in the last range.
+    own upper bound, and returns the columns of ``schema``. ``after`` is None in the last range. With
+    ``keep_last_together``, records that differ only in the last column always share a range, and ``before`` and
+    ``after`` have the highest number there; else only equal records do.
     """
     spark = rows.sparkSession
     total = rows.count()
@@ -115,7 +117,8 @@ def compare_sorted(rows: DataFrame, make: Callable[[pa.RecordBatch], list[np.nda
     sample = np.concatenate([np.frombuffer(r["block"], np.uint64).reshape(width, -1) for r in found], 1) if found else np.zeros((width, 0), np.uint64)
     sample = sample[:, multikey_order(list(sample))]
     splitters = sample[:, np.linspace(0, sample.shape[1], ranges + 1)[1:-1].astype(int)].T.copy() if sample.shape[1] else np.zeros((0, width), np.uint64)
-    splitters[:, -1] = MOST
+    if keep_last_together:
+        splitters[:, -1] = MOST
     splitters = np.unique(splitters, axis=0)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
