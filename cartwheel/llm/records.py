@@ -80,19 +80,35 @@ def _partition(columns: list[np.ndarray], splitters: np.ndarray) -> np.ndarray:
     return place
 
 
+def pack_block(columns: list[np.ndarray]) -> list[bytes]:
+    """Records as blocks to store or pass on, a row for each 65,536."""
+    data = np.stack(columns) if len(columns[0]) else np.zeros((len(columns), 0), np.uint64)
+    return [np.ascontiguousarray(data[:, i:i + 65_536]).tobytes() for i in range(0, data.shape[1], 65_536)]
+
+
+def unpack_blocks(width: int) -> Callable[[pa.RecordBatch], list[np.ndarray]]:
+    """The records of a table that has blocks in its first column."""
+    def make(batch: pa.RecordBatch) -> list[np.ndarray]:
+        blocks = [np.frombuffer(b.as_buffer(), np.uint64).reshape(width, -1) for b in batch.column(0)]
+        return list(np.concatenate(blocks, 1)) if blocks else [np.zeros(0, np.uint64)] * width
+
+    return make
+
+
 def compare_sorted(rows: DataFrame, make: Callable[[pa.RecordBatch], list[np.ndarray]], width: int,
                    look: Callable[[list[np.ndarray], tuple | None, tuple | None], list], schema: str,
-                   keep_last_together: bool = True) -> DataFrame:
+                   together: int | None = None, even: bool = False) -> DataFrame:
     """Turn batches of ``rows`` into records by ``make``, sort these, and apply ``look`` to each range of them.
 
     ``look(columns, before, after)`` gets a range's sorted columns, the last record of the range before it, and its
-    own upper bound, and returns the columns of ``schema``. ``after`` is None in the last range. With
-    ``keep_last_together``, records that differ only in the last column always share a range, and ``before`` and
-    ``after`` have the highest number there; else only equal records do.
+    own upper bound, and returns the columns of ``schema``. ``after`` is None in the last range. Records that agree in
+    their first ``together`` columns (all but the last, if not given) always share a range; ``before`` and ``after``
+    have the highest number in the other columns. ``even`` says that the first column is a hash of which no value is
+    frequent: ranges are then cut evenly, without a sample.
     """
     spark = rows.sparkSession
-    total = rows.count()
-    share = min(1.0, _SAMPLE_ROWS / max(1, total))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    together = width - 1 if together is None else together
 
     def blocks(columns: list[np.ndarray], place: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(place, kind="stable")
@@ -110,16 +126,21 @@ def compare_sorted(rows: DataFrame, make: Callable[[pa.RecordBatch], list[np.nda
                 some = [c[spread] for c in columns]
                 yield pa.RecordBatch.from_arrays([pa.array([len(columns[0])], pa.int32()), pa.array([np.stack(some).tobytes()], pa.binary())], ["range", "block"])
 
-    chosen = rows if share == 1 else rows.where(F.rand(11) < share)
-    found = chosen.mapInArrow(sampled, "range int, block binary").collect()
-    expected = sum(r["range"] for r in found) / share
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(expected // RECORDS_PER_PARTITION) + 1)
-    sample = np.concatenate([np.frombuffer(r["block"], np.uint64).reshape(width, -1) for r in found], 1) if found else np.zeros((width, 0), np.uint64)
-    sample = sample[:, multikey_order(list(sample))]
-    splitters = sample[:, np.linspace(0, sample.shape[1], ranges + 1)[1:-1].astype(int)].T.copy() if sample.shape[1] else np.zeros((0, width), np.uint64)
-    if keep_last_together:
-        splitters[:, -1] = MOST
-    splitters = np.unique(splitters, axis=0)
+    if even:
+        splitters = np.full((ranges - 1, width), MOST)
+        splitters[:, 0] = np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)
+    else:
+        total = rows.count()
+        share = min(1.0, _SAMPLE_ROWS / max(1, total))
+        chosen = rows if share == 1 else rows.where(F.rand(11) < share)
+        found = chosen.mapInArrow(sampled, "range int, block binary").collect()
+        ranges = max(ranges, int(sum(r["range"] for r in found) / share // RECORDS_PER_PARTITION) + 1)
+        sample = np.concatenate([np.zeros((width, 0), np.uint64), *(np.frombuffer(r["block"], np.uint64).reshape(width, -1) for r in found)], 1)
+        sample = sample[:, multikey_order(list(sample))]
+        places = np.linspace(0, sample.shape[1], ranges + 1)[1:-1].astype(int)
+        splitters = sample[:, places].T.copy() if sample.shape[1] else np.zeros((0, width), np.uint64)
+        splitters[:, together:] = MOST
+        splitters = np.unique(splitters, axis=0)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,9 +5,9 @@ enough have shingles in common within short prefixes, and the longer the prefixe
 them. So prefixes grow only where they lead to candidates:
 
 * Short prefixes of all sets: most find fewer common shingles than required, and are done.
-* The others are compared over their whole sets, which must consist of common shingles to 75%.
-* For what remains, the prefix passes over the shingles that would bring the most candidates, and
-  grows by one for each. Sets that share one of the rest are candidates of each other.
+* The prefixes of the others grow to their whole sets, 75% of which must be common shingles.
+* The shingles of what remains are ordered by how many candidates each would bring. Sets that
+  share one of their first shingles in this order are candidates of each other.
 
 Candidates are verified group by group on their exact sets.
 """
@@ -22,13 +22,12 @@ from pyspark.sql import DataFrame, functions as F
 
 from cartwheel.llm.common import map_batches, stored
 from cartwheel.llm.components import components
-from cartwheel.llm.records import changes, compare_sorted
+from cartwheel.llm.records import changes, compare_sorted, pack_block, unpack_blocks
 from cartwheel.llm.repeats import NO_ID, Symbols, document_keys, mix, word_symbols
 
 WORDS = 5
 PERCENT = 75
 BLOCK_SETS = 1_024          # candidates verified together; a larger group is verified block against block
-FREQUENT_SHINGLES = 100_000  # shingles passed over by prefixes, at most: those in the largest shares of sets
 
 
 def shingles(text: bytes, words: int = WORDS) -> np.ndarray:
@@ -74,46 +73,59 @@ def _short_prefixes(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def _stored_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """Records of whole sets."""
+    """Records (shingle, set, set's size) of whole sets."""
     blocks = [np.frombuffer(b.as_buffer(), np.uint64) for b in batch.column(2)]
-    names = np.repeat(batch.column(0).to_numpy(), [len(b) for b in blocks])
-    return [np.concatenate(blocks) if blocks else np.zeros(0, np.uint64), names.view(np.uint64)]
-
-
-def _count_common(frequent_from: int | None = None) -> Callable:
-    """Count each set's shingles that other sets have too; list shingles of many sets as (shingle, minus their number)."""
-    def look(columns: list[np.ndarray], before: tuple | None, after: tuple | None) -> list:
-        shingle, name = columns
-        new, fresh = changes([shingle], before), changes(columns, before)
-        run = np.cumsum(new)
-        sets = np.bincount(run, fresh)
-        common = sets[run] > 1
-        if before is not None:
-            common |= shingle == before[0]
-        if after is not None:
-            common |= shingle == after[0]
-        names, matches = np.unique(name[common & fresh], return_counts=True)
-        if frequent_from is not None:
-            many = np.flatnonzero(sets >= frequent_from)
-            first = np.searchsorted(run, many)
-            names, matches = np.append(names, shingle[first]), np.append(matches, -sets[many].astype(np.int64))
-        return [names.view(np.int64), matches.astype(np.int64)]
-
-    return look
-
-
-def _candidate_prefixes(frequent: np.ndarray) -> Callable:
-    def make(batch: pa.RecordBatch) -> list[np.ndarray]:
-        parts, names = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-        for name, block in zip(batch.column(0).to_pylist(), batch.column(2)):
-            found = np.frombuffer(block.as_buffer(), np.uint64)
-            costly = np.isin(found, frequent)
-            order = np.concatenate([found[~costly], found[costly]])
-            parts.append(order[:len(found) - _least_common(len(found)) + 1])
-            names.append(np.full(len(parts[-1]), name, np.int64).view(np.uint64))
-        return [np.concatenate(parts), np.concatenate(names)]
-
-    return make
+    sizes = np.array([len(b) for b in blocks], np.int64)
+    return [np.concatenate([np.zeros(0, np.uint64), *blocks]), np.repeat(batch.column(0).to_numpy(), sizes).view(np.uint64),
+            np.repeat(sizes, sizes).view(np.uint64)]
+
+
+def _sets_by_shingle(columns: list[np.ndarray], before: tuple | None, after: tuple | None) -> tuple[np.ndarray, np.ndarray]:
+    """First of equal records, and how many sets have each record's shingle.
+
+    A shingle at an end of a range may have more sets in the next; it counts as very frequent in all of them.
+    """
+    new, fresh = changes(columns[:1], before), changes(columns, before)
+    run = np.cumsum(new)
+    sets = np.bincount(run, fresh)[run].astype(np.uint64) if len(run) else np.zeros(0, np.uint64)
+    for bound in (before, after):
+        if bound is not None:
+            sets[columns[0] == bound[0]] = 2**31
+    return fresh, sets
+
+
+def _count_common(columns: list[np.ndarray], before: tuple | None, after: tuple | None) -> list:
+    """For every set, how many of its shingles here other sets have too."""
+    fresh, sets = _sets_by_shingle(columns, before, after)
+    names, matches = np.unique(columns[1][fresh & (sets > 1)], return_counts=True)
+    return [pack_block([names, matches.astype(np.uint64)])]
+
+
+def _total_matches(columns: list[np.ndarray], before: tuple | None, after: tuple | None) -> list:
+    start = np.flatnonzero(changes(columns[:1], before))
+    return [columns[0][start].view(np.int64), np.add.reduceat(columns[1], start).astype(np.int64) if len(start) else np.zeros(0, np.int64)]
+
+
+def _rate_shingles(columns: list[np.ndarray], before: tuple | None, after: tuple | None) -> list:
+    """Records (set, number of sets with the shingle and the set's size, shingle) of shingles that several sets have."""
+    fresh, sets = _sets_by_shingle(columns[:2], before, after)
+    keep = fresh & (sets > 1)
+    return [pack_block([columns[1][keep], sets[keep] << np.uint64(32) | columns[2][keep], columns[0][keep]])]
+
+
+def _rarest_first(columns: list[np.ndarray], before: tuple | None, after: tuple | None) -> list:
+    """Prefixes of sets in the order of their shingles' frequency, as records (shingle, set).
+
+    Shingles of one set only come first; if they fill the prefix, or if too few are common, the set has no candidates.
+    """
+    name, rated, shingle = columns
+    start = np.flatnonzero(changes([name], before))
+    common = np.diff(np.append(start, len(name)))
+    size = (rated[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    least = -(-size * PERCENT // 100)
+    length = np.where(common >= least, common - least + 1, 0)
+    keep = np.arange(len(name)) - np.repeat(start, common) < np.repeat(length, common)
+    return [pack_block([shingle[keep], name[keep]])]
 
 
 def _link_to_first(columns: list[np.ndarray], before: tuple | None, after: tuple | None) -> list:
@@ -201,13 +213,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     rows = stored(map_batches(texts, summary, "doc_key long, n_shingles long, set long"), "set-sizes")
     distinct = rows.where("n_shingles > 0").groupBy("set", "n_shingles").agg(F.min("doc_key").alias("first_doc"))
-    matches = compare_sorted(texts, _short_prefixes, 2, _count_common(), "name long, matches long", keep_last_together=False)
-
-    def enough(matches: DataFrame, asked) -> DataFrame:
-        total = matches.groupBy("name").agg(F.sum("matches").alias("matches"))
-        return distinct.join(total, F.col("set") == F.col("name")).where(F.col("matches") >= asked).select("name", "first_doc")
-
-    chosen = stored(enough(matches, F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / 10))), "candidate-sets")
+    matches = compare_sorted(stored(compare_sorted(texts, _short_prefixes, 2, _count_common, "block binary", together=2), "matches"),
+                             unpack_blocks(2), 2, _total_matches, "name long, matches long", together=1, even=True)
+    asked = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / 10))
+    chosen = stored(distinct.join(matches, F.col("set") == F.col("name")).where(F.col("matches") >= asked)
+                    .select("name", "first_doc"), "candidate-sets")
 
     def whole_set(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingles(t) for t in batch.column(1).to_pylist()]
@@ -217,13 +227,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     sets = stored(map_batches(texts.join(chosen, F.col("doc_key") == F.col("first_doc")).select("name", "text"),
                               whole_set, "name long, size long, shingles binary").dropDuplicates(["name"]), "whole-sets")
-    total = sets.agg(F.sum("size")).first()[0] or 0
-    counts = stored(compare_sorted(sets, _stored_sets, 2, _count_common(max(50, -(-total // FREQUENT_SHINGLES))),
-                                   "name long, matches long", keep_last_together=False), "common-shingles")
-    frequent = np.array([r["name"] for r in counts.where("matches < 0").select("name").distinct().collect()], np.int64).view(np.uint64)
-    close = enough(counts.where("matches > 0"), F.ceil(F.col("n_shingles") * PERCENT / 100)).select(F.col("name").alias("close_name"))
-    sets = stored(sets.join(close, F.col("name") == F.col("close_name"), "left_semi"), "close-sets")
-    edges = compare_sorted(sets, _candidate_prefixes(frequent), 2, _link_to_first, "a long, b long", keep_last_together=False)
+    rated = stored(compare_sorted(sets, _stored_sets, 3, _rate_shingles, "block binary", together=2), "rated-shingles")
+    prefixes = stored(compare_sorted(rated, unpack_blocks(3), 3, _rarest_first, "block binary", together=1, even=True), "prefixes")
+    edges = compare_sorted(prefixes, unpack_blocks(2), 2, _link_to_first, "a long, b long", together=2)
     groups = stored(components(edges), "candidate-groups")
     joined = components(_verified_links(sets, groups))
     ids = F.when(F.col("first_doc") != NO_ID, F.col("first_doc"))
