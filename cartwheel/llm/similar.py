@@ -225,7 +225,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own, pa.int64())), pa.array([len(found[i]) for i in own], pa.int64()),
                                            pa.array([found[i].tobytes() for i in own], pa.binary())], ["name", "size", "shingles"])
 
-    sets = stored(map_batches(texts.join(chosen, F.col("doc_key") == F.col("first_doc")).select("name", "text"),
+    # A merge join at every size: the candidates grow with the corpus, so they are never broadcast.
+    sets = stored(map_batches(texts.join(chosen.hint("merge"), F.col("doc_key") == F.col("first_doc")).select("name", "text"),
                               whole_set, "name long, size long, shingles binary").dropDuplicates(["name"]), "whole-sets")
     rated = stored(compare_sorted(sets, _stored_sets, 3, _rate_shingles, "block binary", together=2), "rated-shingles")
     prefixes = stored(compare_sorted(rated, unpack_blocks(3), 3, _rarest_first, "block binary", together=1, even=True), "prefixes")

@@ -1,15 +1,26 @@
-"""Token ids of texts, for tokenizers that drop white space and so encode each word on its own."""
+"""Token ids of texts, for tokenizers that ignore white space and case and so encode each word on its own."""
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_MARK = "<|startoftext|>"    # a special token: splits a text before anything else looks at it
 _CACHE_WORDS = 1_000_000     # words remembered per Python worker; later ones are encoded each time
-_BATCH_WORDS = 20_000
+_BATCH_WORDS = 2_000
+
+
+_LAST_MARK = re.compile(rb"(?<=[a-z0-9])([,.])(?=[ \n]|$)")
+
+
+def _words(text: bytes) -> list[bytes]:
+    """Words as the tokenizer sees them: in lower case, and with a last comma or full stop on its own.
+
+    This leaves far fewer different words. Texts that may hold special tokens are only split at white space.
+    """
+    return text.split() if b"<|" in text else _LAST_MARK.sub(rb" \1", text.lower()).split()
 
 
 class WordEncoder:
@@ -17,27 +28,26 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._mark = self._tokenizer.token_to_id(_MARK)
         self._known: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of distinct words, many in one call: a special token between two words shows where one ends."""
-        plain = [w for w in words if b"<|" not in w]
+        """Ids of distinct words, many in one call: where a token starts in the text shows whose it is."""
+        plain = [w.decode() for w in words if b"<|" not in w]
         found = {w: self._ids(w.decode()).tobytes() for w in words if b"<|" in w}
         for i in range(0, len(plain), _BATCH_WORDS):
             some = plain[i:i + _BATCH_WORDS]
-            ids = self._ids(f" {_MARK} ".join(w.decode() for w in some))
-            ends = np.append(np.flatnonzero(ids == self._mark), len(ids))
-            starts = np.append(0, ends[:-1] + 1)
-            raw = ids.tobytes()
-            found.update((w, raw[4 * a:4 * b]) for w, a, b in zip(some, starts.tolist(), ends.tolist()))
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            raw = np.array(encoding.ids, "<u4").tobytes()
+            token_starts = np.array([start for start, _ in encoding.offsets], np.int64)
+            ends = np.searchsorted(token_starts, np.cumsum([len(w) + 1 for w in some]) - 1)
+            found.update((w.encode(), raw[4 * a:4 * b]) for w, a, b in zip(some, [0, *ends[:-1].tolist()], ends.tolist()))
         return found
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
+        split = [_words(t) for t in texts]
         known = self._known
         new = self._encode_words(list({w for words in split for w in words if w not in known}))
         if len(known) + len(new) <= _CACHE_WORDS:

@@ -18,7 +18,7 @@ def tokenizer_path():
 
 
 TRICKY = ["it's WE'LL don't", "<|endoftext|> x<|endoftext|>y <|startoftext|>", "Σίσυφος ΣΑΣ ΣΑΣ", "é ́x a b c\x85d\x1ce", "1234 5,6!!  \r\n\t z",
-          "İstanbul ǅ ﬁ", "😀😀 漢字かな"]
+          "İstanbul ǅ ﬁ", "End. it's, x., 5, é, é. A.B. c.,d ,. 7.", "<|ENDOFTEXT|> <|EndOfText|>.", "😀😀 漢字かな"]
 
 
 def test_word_by_word_ids_equal_whole_text_ids(tokenizer_path):
