@@ -19,7 +19,9 @@ UNCATEGORIZED = "Uncategorized"
 UNKNOWN_BRAND = "Unknown"
 
 # Money is summed as an exact decimal so totals do not depend on row order.
-MONEY_TYPE = "decimal(38,4)"
+MONEY_TYPE = "decimal(38,10)"
+# Prices from here on, infinite ones included, are no money: sums leave them out, and builds log their number.
+MONEY_LIMIT = 1e15
 
 
 def _col(c: str | Column) -> Column:
@@ -70,8 +72,8 @@ def pct(num: str | Column, den: str | Column) -> Column:
 
 
 def money(price: str | Column) -> Column:
-    """A price as an exact decimal."""
-    return _col(price).cast(MONEY_TYPE)
+    """A price as an exact decimal with ten places, or NULL if it is too large to be one."""
+    return F.when(F.abs(_col(price)) < MONEY_LIMIT, _col(price)).try_cast(MONEY_TYPE)
 
 
 def money_sum(price: str | Column, default_zero: bool = True) -> Column:

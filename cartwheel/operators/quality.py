@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import pct
+from cartwheel.functions.expressions import money, pct
 from cartwheel.operators.model import model_sql
 from cartwheel.sources.events import RAW_COLUMNS
 
@@ -38,7 +38,7 @@ def source_totals(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_rows"),
         F.min("event_time").alias("_min_time"), F.max("event_time").alias("_max_time"),
         F.min("price").alias("_min_price"), F.max("price").alias("_max_price"),
-        F.sum(F.col("price").cast("decimal(38,4)")).alias("_price_sum"), F.count("price").alias("_price_n"),
+        F.sum(money("price")).alias("_price_sum"), F.count("price").alias("_price_n"),
         F.count_if(F.col("price") < 0).alias("_negative"), F.count_if(F.col("price") == 0).alias("_zero"),
         *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in RAW_COLUMNS])
 

@@ -67,61 +67,79 @@ FIXED_ANSWERS = [
 ]
 
 
-def _answer(df: DataFrame, intent: str, headline: Column, caveat: str, source: str) -> DataFrame:
+# What an answer says when its report has no rows or lacks a figure: intent, headline, caveat.
+NO_DATA_ANSWERS = [
+    ("funnel_dropoff", "No funnel stage can be compared yet.", "There are no valid sessions with views."),
+    ("cart_abandonment", "Nothing has been put in a cart yet.", "Abandonment needs at least one carted product."),
+    ("high_traffic_low_conversion", "No category has views to compare with revenue.", "Events without a category are left out."),
+    ("products_to_investigate", "No product has enough viewing sessions to single out.", "Products with little traffic are not ranked."),
+    ("wow_change", "There is only one week of events, so no change can be shown.", "A comparison needs the week before."),
+    ("price_conversion", "No price band has viewed products to compare.", "Bands use each pair's first price."),
+    ("brand_performance", "No brand has 500 views yet.", "Smaller brands are not ranked."),
+    ("category_performance", "No category has 500 views yet.", "Smaller categories are not ranked."),
+]
+
+
+def _answer(df: DataFrame, intent: str, headline: Column, caveat: str, source: str, *needs: Column) -> DataFrame:
+    """One answer row; none if a figure that the headline needs is missing."""
+    for figure in needs:
+        df = df.where(figure.isNotNull())
     return df.select(F.lit(intent).alias("intent"), headline.alias("headline"), F.lit(caveat).alias("caveat"),
                      F.lit(source).alias("answered_by"))
 
 
 def answers(tables) -> DataFrame:
-    """One answer row per intent, each drawn from its report; a report without rows gives no row."""
+    """One answer row per intent, drawn from its report, or saying what data that report lacks."""
     spark = tables.fact.sparkSession
+    c = F.col
     worst = funnel.worst_funnel_stage(tables.sessions)
     parts = [_answer(worst, "funnel_dropoff", F.format_string(
-        "The largest drop-off is at the %s stage: %.1f%% of the previous stage's sessions do not continue.",
-        F.col("stage"), F.col("drop_off_pct")), "Valid sessions only; event order is ignored.", "worst_funnel_stage")]
+        "Most sessions are lost before %s: %.1f%% stop there.", c("stage"), c("drop_off_pct")),
+        "Valid sessions only; event order is ignored.", "worst_funnel_stage", c("stage"), c("drop_off_pct"))]
     kpis = funnel.overview_kpis(tables.fact, tables.sessions, tables.pairs)
     top_ab = funnel.abandonment_by_category(tables.pairs, top_n=5).limit(1)
-    parts.append(_answer(kpis.join(top_ab, F.lit(True), "left"), "cart_abandonment", F.format_string(
-        "%.1f%% of carted session-products are not bought afterwards; the worst category is %s at %.1f%%.",
-        F.col("cart_abandonment_pct"), F.coalesce(F.col("category"), F.lit("none qualifying")),
-        F.col("abandonment_pct")), "A purchase before the cart counts as abandoned.", "cart_abandonment"))
+    worst_category = F.coalesce(F.format_string(" Highest in %s, at %.1f%%.", c("category"), c("abandonment_pct")), F.lit(""))
+    parts.append(_answer(kpis.join(top_ab, F.lit(True), "left"), "cart_abandonment", F.concat(
+        F.format_string("Abandoned carts: %.1f%% of carted products.", c("cart_abandonment_pct")),
+        F.when(c("category").isNotNull() & c("abandonment_pct").isNotNull(), worst_category).otherwise("")),
+        "A purchase before the cart counts as abandoned.", "cart_abandonment", c("cart_abandonment_pct")))
     gap = catalog.traffic_revenue_gap(tables.categories, top_n=5).limit(1)
     parts.append(_answer(gap, "high_traffic_low_conversion", F.format_string(
-        "%s has the largest gap between its share of views (%.1f%%) and of revenue (%.1f%%).",
-        F.col("category_code"), F.col("views_share_pct"), F.col("revenue_share_pct")),
-        "Shares are of categorised events only.", "traffic_revenue_gap"))
-    flagged = products.high_traffic_low_conversion(tables.products, top_n=10).limit(1)
+        "%s draws %.1f%% of views but %.1f%% of revenue.", c("category_code"), c("views_share_pct"), c("revenue_share_pct")),
+        "Shares are of categorised events only.", "traffic_revenue_gap", c("category_code"), c("views_share_pct"), c("revenue_share_pct")))
+    flagged = (products.high_traffic_low_conversion(tables.products, top_n=10)
+               .orderBy(c("viewing_sessions").desc(), "product_id").limit(10)
+               .agg(F.count("*").alias("n"), F.first("product_id").alias("product_id"), F.first("viewing_sessions").alias("viewing_sessions")))
     parts.append(_answer(flagged, "products_to_investigate", F.format_string(
-        "Start with product %d: %d viewing sessions but conversion in the bottom quarter.",
-        F.col("product_id"), F.col("viewing_sessions")), "Only products with enough traffic are ranked.",
-        "high_traffic_low_conversion"))
+        "Products listed: %d. First: %d, with %d viewing sessions.", c("n"), c("product_id"), c("viewing_sessions")),
+        "Only products with enough traffic are ranked.", "high_traffic_low_conversion", c("product_id")))
     week = insights.latest_week_change(tables.daily, tables.fact)
     parts.append(_answer(week, "wow_change", F.format_string(
-        "Revenue in the week of %s went %s by %.1f%%; purchases per view were %.2f%% against %.2f%% the week before.",
-        F.col("week_start").cast("string"), F.coalesce(F.col("direction"), F.lit("nowhere")),
-        F.abs(F.col("revenue_wow_change_pct")), F.col("purchase_rate_of_views_pct"),
-        F.col("prev_purchase_rate_of_views_pct")), "The latest week may be partial.", "latest_week_change"))
+        "Week of %s: revenue %+.1f%%, purchases per view %.2f%% after %.2f%%.", c("week_start").cast("string"),
+        c("revenue_wow_change_pct"), c("purchase_rate_of_views_pct"), c("prev_purchase_rate_of_views_pct")),
+        "The latest week may be partial.", "latest_week_change", c("revenue_wow_change_pct"), c("purchase_rate_of_views_pct"),
+        c("prev_purchase_rate_of_views_pct")))
     ext = insights.price_band_extremes(tables.bands)
-    best, worst_band = ext.where(F.col("extreme") == "best").alias("b"), ext.where(F.col("extreme") == "worst").alias("w")
+    best, worst_band = ext.where(c("extreme") == "best").alias("b"), ext.where(c("extreme") == "worst").alias("w")
     parts.append(_answer(best.join(worst_band, F.lit(True)), "price_conversion", F.format_string(
-        "%s converts best (%.2f%%) and %s worst (%.2f%%).", F.col("b.price_band"), F.col("b.overall_conversion_pct"),
-        F.col("w.price_band"), F.col("w.overall_conversion_pct")), "Bands use each pair's first price.",
-        "price_band_extremes"))
+        "Best band: %s (%.2f%%). Worst band: %s (%.2f%%).", c("b.price_band"), c("b.overall_conversion_pct"),
+        c("w.price_band"), c("w.overall_conversion_pct")), "Bands use each pair's first price.", "price_band_extremes",
+        c("b.overall_conversion_pct"), c("w.overall_conversion_pct")))
     brand = catalog.brand_performance(tables.brands, min_views=500, top_n=30).limit(1)
     parts.append(_answer(brand, "brand_performance", F.format_string(
-        "%s leads brand revenue with %.2f, converting %.2f%% of viewing sessions.", F.col("brand"), F.col("revenue"),
-        F.col("overall_conversion_pct")), "Brands with at least 500 views.", "brand_performance"))
-    cat = catalog.category_funnel(tables.categories, min_views=500).orderBy(
-        F.col("revenue").desc(), F.col("category_code")).limit(1)
+        "Top brand by revenue: %s, %.2f.", c("brand"), c("revenue")), "Brands with at least 500 views.", "brand_performance",
+        c("brand"), c("revenue")))
+    cat = catalog.category_funnel(tables.categories, min_views=500).orderBy(c("revenue").desc(), c("category_code")).limit(1)
     parts.append(_answer(cat, "category_performance", F.format_string(
-        "%s earns the most revenue (%.2f) with %.2f%% overall conversion.", F.col("category_code"), F.col("revenue"),
-        F.col("overall_conversion_pct")), "Categories with at least 500 views.", "category_funnel"))
-    fixed = spark.createDataFrame([(i, h, c, "fixed") for i, h, c in FIXED_ANSWERS],
-                                  "intent string, headline string, caveat string, answered_by string")
-    out = fixed
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+        "Top category by revenue: %s, %.2f.", c("category_code"), c("revenue")), "Categories with at least 500 views.",
+        "category_funnel", c("category_code"), c("revenue")))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    default = spark.createDataFrame(NO_DATA_ANSWERS + FIXED_ANSWERS, "of string, no_headline string, no_caveat string")
+    return default.join(found, c("of") == c("intent"), "left").select(
+        c("of").alias("intent"), F.coalesce("headline", "no_headline").alias("headline"),
+        F.coalesce("caveat", "no_caveat").alias("caveat"), F.coalesce("answered_by", F.lit("fixed")).alias("answered_by"))
 
 
 def answer_questions(questions: DataFrame, tables) -> DataFrame:

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.expressions import money
 from cartwheel.operators import model, rollups
 from cartwheel.operators.funnel import abandonment_by_category, funnel_stages, overview_kpis
 from cartwheel.operators.model import FACT_COLUMNS, model_sql
@@ -24,7 +25,7 @@ from cartwheel.operators.users import new_vs_returning_weekly, repeat_purchase_s
 from cartwheel.plans.tables import TABLE_NAMES, EventTables
 from cartwheel.session import work_dir
 from cartwheel.sources.events import delivery_paths, read_event_log, union_event_files
-from cartwheel.sources.tables import DATE_PARTITIONED, read_stored, table_complete, write_table
+from cartwheel.sources.tables import DATE_PARTITIONED, mark, marked, read_stored, table_complete, write_table
 
 log = logging.getLogger("cartwheel.build")
 
@@ -71,6 +72,10 @@ BUILD_WAVES = [["fact_events"],
                 "agg_price_band_metrics"]]
 
 
+# Notes beside the tables: what an unfinished build still has to write, and the first new day of an unfinished load.
+TO_BUILD, TO_REFRESH = "tables-to-build.txt", "load-to-finish.txt"
+
+
 def run_concurrently(tasks: list, max_workers: int = 4) -> list:
     """Run independent Spark actions from a few driver threads so their jobs share the cluster."""
     if len(tasks) <= 1:
@@ -83,12 +88,19 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
     """Build the eleven modelled tables under ``root`` and return their row counts.
 
     With ``resume``, a table whose write completed is kept unless a table it
-    depends on is rebuilt; the six rollups are always rebuilt. Each table is
-    marked complete only by its committed write. Tables of one wave are
+    depends on is rebuilt; the six rollups are always rebuilt. Tables still to be
+    built are noted beside them before any is written, so a build that stops
+    rebuilds all of these when it is run again. Tables of one wave are
     independent and are written concurrently.
     """
-    rebuilt: set[str] = set()
     stored = EventTables(stored={})
+    unfinished = set((marked(spark, root, TO_BUILD) or "").split())
+    pending: list[str] = []
+    for name in (n for wave in BUILD_WAVES for n in wave):
+        keep = resume and name not in ROLLUPS and name not in unfinished and table_complete(spark, root, name)
+        if not keep or any(dep in pending for dep in DEPENDS_ON[name]):
+            pending.append(name)
+    mark(spark, root, TO_BUILD, " ".join(pending))
 
     def build(name: str):
         df = _derive(name, stored, raw)
@@ -98,10 +110,12 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
         if name == "session_product_funnel":
             metrics["purchases_without_cart"] = F.count_if("purchased_without_cart")
         if name == "fact_events":
+            metrics["prices_left_out"] = F.count_if(F.col("price").isNotNull() & money("price").isNull())
             raw_obs = Observation("raw_rows")
             df = model.fact_events(raw.observe(raw_obs, F.count(F.lit(1)).alias("raw_rows")))
             got = _write_observed(df, root, name, metrics)
-            log.info("raw rows %s, deduplicated rows %s", raw_obs.get.get("raw_rows"), got.get("rows"))
+            log.info("raw rows %s, deduplicated rows %s, prices too large to sum %s", raw_obs.get.get("raw_rows"), got.get("rows"),
+                     got.get("prices_left_out"))
         else:
             log.info("built %s: %s", name, _write_observed(df, root, name, metrics))
 
@@ -117,11 +131,10 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
         stored._stored["pair_summary"] = rollups.pair_summary(stored._stored["session_product_funnel"]).checkpoint()
 
     for wave in BUILD_WAVES:
-        todo = [name for name in wave
-                if not (resume and name not in ROLLUPS and table_complete(spark, root, name)
-                        and not any(dep in rebuilt for dep in DEPENDS_ON[name]))]
+        todo = [name for name in wave if name in pending]
         run_concurrently([lambda n=name: build(n) for name in todo])
-        rebuilt.update(todo)
+        pending = [name for name in pending if name not in todo]
+        mark(spark, root, TO_BUILD, " ".join(pending))
         for name in wave:
             stored._stored[name] = read_stored(spark, root, name)
         after = []
@@ -143,6 +156,9 @@ def load_missing_periods(spark: SparkSession, delivery: DataFrame, root: str) ->
     rebuilt. Loading the same delivery again finds no new dates and changes
     nothing.
     """
+    if marked(spark, root, TO_REFRESH):
+        log.info("finishing a load that was stopped")
+        _refresh_all(spark, root)
     fact = read_stored(spark, root, "fact_events")
     loaded_dates = fact.select("event_date").distinct()
     new_rows = model.fact_events(delivery).join(F.broadcast(loaded_dates), "event_date", "left_anti")
@@ -150,6 +166,7 @@ def load_missing_periods(spark: SparkSession, delivery: DataFrame, root: str) ->
     if new_rows.isEmpty():
         log.info("no new dates to load")
         return read_stored(spark, root, "fact_events").select(*FACT_COLUMNS)
+    mark(spark, root, TO_REFRESH, "started")
     write_table(new_rows, root, "fact_events", "event_date", only_present_partitions=True)
     fact = read_stored(spark, root, "fact_events")
     touched = new_rows.select("user_session").distinct()
@@ -170,16 +187,34 @@ def load_missing_periods(spark: SparkSession, delivery: DataFrame, root: str) ->
     dates = old_touched.select("event_date").unionByName(fresh_pairs.select("event_date")).distinct()
     kept = (pairs.join(F.broadcast(dates), "event_date", "left_semi").join(touched, "user_session", "left_anti"))
     rewritten = kept.unionByName(fresh_pairs.select(*kept.columns)).checkpoint(eager=True)
-    write_table(rewritten, root, "session_product_funnel", "event_date", only_present_partitions=True)
+    emptied = old_touched.select("event_date").distinct().join(F.broadcast(rewritten.select("event_date").distinct()), "event_date", "left_anti")
+    if emptied.isEmpty():
+        write_table(rewritten, root, "session_product_funnel", "event_date", only_present_partitions=True)
+    else:  # a date folder that loses its last pair is only removed by replacing the whole table
+        others = pairs.join(F.broadcast(dates), "event_date", "left_anti")
+        write_table(others.unionByName(rewritten).checkpoint(eager=True), root, "session_product_funnel", "event_date")
+
+    _refresh_rollups(spark, root)
+    mark(spark, root, TO_REFRESH, "")
+    return read_stored(spark, root, "fact_events").select(*FACT_COLUMNS)
+
 
-    # dimensions and rollups follow from the updated fact and pairs
+def _refresh_all(spark: SparkSession, root: str) -> None:
+    """Derive every other table from the stored fact again, as a load that stopped may have left any of them old."""
+    stored = EventTables(stored={"fact_events": read_stored(spark, root, "fact_events")})
+    for name in ("session_summary", "session_product_funnel"):
+        write_table(_derive(name, stored, None), root, name, "event_date" if name in DATE_PARTITIONED else None)
+    _refresh_rollups(spark, root)
+    mark(spark, root, TO_REFRESH, "")
+
+
+def _refresh_rollups(spark: SparkSession, root: str) -> None:
+    """Dimensions and rollups follow from the updated fact and pairs."""
     stored = EventTables(stored={"fact_events": read_stored(spark, root, "fact_events")})
     for name in ["dim_product", "dim_category", "session_summary", "session_product_funnel"] + ROLLUPS:
         if name in ("dim_product", "dim_category") or name in ROLLUPS:
-            df = _derive(name, stored, None).checkpoint(eager=True)
-            write_table(df, root, name)
+            write_table(_derive(name, stored, None), root, name)
         stored._stored[name] = read_stored(spark, root, name)
-    return read_stored(spark, root, "fact_events").select(*FACT_COLUMNS)
 
 
 def build_table(spark: SparkSession, tables: EventTables, name: str, root: str) -> DataFrame:

@@ -49,28 +49,35 @@ def parse_event_time(text: str | Column) -> Column:
             .otherwise(F.to_timestamp_ntz(col, F.lit(EVENT_TIME_FORMAT))))
 
 
-def _csv_header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.text(path).limit(1).collect()
-    return [name.strip() for name in first[0][0].split(",")] if first else list(RAW_COLUMNS)
+def _csv_files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files under a path, grouped by their header line; only first lines reach the driver."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    headers = lines.where((F.col("start") == 0) & F.col("value").contains("event_time") & F.col("value").contains("user_session")).distinct()
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in headers.collect():
+        names = tuple(name.strip().strip('"').lstrip("\ufeff") for name in row["value"].split(","))
+        groups.setdefault(names, []).append(row["file"])
+    return groups
 
 
 def read_delivery(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one delivery with the declared schema; columns are matched by name.
 
-    Parquet matches names itself. A CSV file is read with a schema laid out in
-    the order of its own header line, so a file whose columns come in another
-    order still lands in the right columns.
+    Parquet matches names itself. CSV files are grouped by header line, and each group is read with a
+    schema in its own column order, so a folder may mix files of different layouts. Files without a
+    header line that names the event columns hold no events.
     """
     if fmt == "parquet":
-        df = spark.read.schema(DELIVERY_SCHEMA).parquet(path)
-    elif fmt == "csv":
-        by_name = {f.name: f for f in DELIVERY_SCHEMA.fields}
-        header = _csv_header(spark, path)
-        schema = T.StructType([by_name.get(n, T.StructField(n, T.StringType())) for n in header])
-        df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    else:
+        return spark.read.schema(DELIVERY_SCHEMA).parquet(path).select(*RAW_COLUMNS)
+    if fmt != "csv":
         raise ValueError(f"unsupported delivery format: {fmt}")
-    return df.select(*RAW_COLUMNS)
+    by_name = {f.name: f for f in DELIVERY_SCHEMA.fields}
+    out = spark.createDataFrame([], DELIVERY_SCHEMA).select(*RAW_COLUMNS)
+    for names, files in sorted(_csv_files_by_header(spark, path).items()):
+        schema = T.StructType([by_name.get(n, T.StructField(n, T.StringType())) for n in names])
+        part = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(files)
+        out = out.unionByName(part.select(*(F.col(c) if c in names else F.lit(None).cast(by_name[c].dataType).alias(c) for c in RAW_COLUMNS)))
+    return out
 
 
 def union_event_files(spark: SparkSession, deliveries: Mapping[str, str], fmt: str = "parquet") -> DataFrame:

@@ -29,6 +29,22 @@ def table_complete(spark: SparkSession, root: str, name: str) -> bool:
     return path_exists(spark, f"{table_path(root, name)}/_SUCCESS")
 
 
+def mark(spark: SparkSession, root: str, name: str, text: str) -> None:
+    """Leave a small note named ``name`` beside the tables, replacing an earlier one."""
+    fs, p = _fs_path(spark, f"{table_path(root, name)}")
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def marked(spark: SparkSession, root: str, name: str) -> str | None:
+    """The text of a note, or None if there is none or it is empty."""
+    fs, p = _fs_path(spark, table_path(root, name))
+    if not fs.exists(p):
+        return None
+    return "\n".join(r[0] for r in spark.read.text(table_path(root, name)).collect()) or None
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 

@@ -1,8 +1,10 @@
 """Whole-build jobs: resume, incremental loads, snapshot, parameterised SQL, profile."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import model
@@ -10,6 +12,7 @@ from cartwheel.plans import builds
 from cartwheel.plans.tables import TABLE_NAMES, EventTables
 from cartwheel.sources.events import delivery_paths, read_event_log, union_event_files
 from cartwheel.sources.tables import table_path
+from tests.events import BASE, event, raw_frame
 
 
 def _rows(df):
@@ -76,3 +79,64 @@ def test_profile_writes_every_check(spark, data_root):
     rows = dict(_rows(builds.profile_raw_events(spark, read_event_log(spark, d), out)))
     assert len(rows) == 13 and rows["schema_report"] == 9 and rows["rows_per_source"] == 3
     assert all(os.path.exists(os.path.join(out, name, "_SUCCESS")) for name in rows)
+
+
+def _same_as_fresh(spark, root):
+    """Every stored table equals the one derived anew from the stored fact."""
+    stored = EventTables.from_built(spark, root)
+    fresh = EventTables(stored={"fact_events": stored.fact})
+    for name in TABLE_NAMES:
+        expected = fresh.table(name)
+        assert _rows(stored.table(name).select(*expected.columns)) == _rows(expected), name
+
+
+def _day(n):
+    return BASE + dt.timedelta(days=n)
+
+
+def test_pair_that_moves_to_an_earlier_date_is_not_kept_twice(spark):
+    root = tempfile.mkdtemp(prefix="cartwheel-load-")
+    builds.build_all_tables(spark, raw_frame(spark, [event("s", 1, "cart", base=_day(1)), event("t", 2, "view", base=_day(3))]), root)
+    builds.load_missing_periods(spark, raw_frame(spark, [event("s", 1, "view", base=_day(0))]), root)
+    _same_as_fresh(spark, root)
+    assert EventTables.from_built(spark, root).pairs.where("user_session = 's'").count() == 1
+
+
+@pytest.mark.parametrize("stop_at", ["session_summary", "session_product_funnel", "agg_daily_funnel"])
+def test_stopped_load_is_finished_by_the_next(spark, monkeypatch, stop_at):
+    root = tempfile.mkdtemp(prefix="cartwheel-load-")
+    builds.build_all_tables(spark, raw_frame(spark, [event("s", 1, "view")]), root)
+    later = raw_frame(spark, [event("s", 1, "purchase", base=_day(1))])
+    write = builds.write_table
+
+    def stopping(df, root, name, *args, **kwargs):
+        if name == stop_at:
+            raise RuntimeError("stopped")
+        write(df, root, name, *args, **kwargs)
+
+    monkeypatch.setattr(builds, "write_table", stopping)
+    with pytest.raises(RuntimeError):
+        builds.load_missing_periods(spark, later, root)
+    monkeypatch.setattr(builds, "write_table", write)
+    builds.load_missing_periods(spark, later, root)
+    _same_as_fresh(spark, root)
+
+
+def test_stopped_rebuild_leaves_no_stale_tables(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="cartwheel-build-")
+    builds.build_all_tables(spark, raw_frame(spark, [event("s", 1, "view")]), root)
+    larger = raw_frame(spark, [event("s", 1, "view"), event("t", 2, "purchase")])
+    write = builds.write_table
+
+    def only_fact(df, root, name, *args, **kwargs):
+        if name != "fact_events":
+            raise RuntimeError("stopped")
+        write(df, root, name, *args, **kwargs)
+
+    monkeypatch.setattr(builds, "write_table", only_fact)
+    with pytest.raises(RuntimeError):
+        builds.build_all_tables(spark, larger, root, resume=False)
+    monkeypatch.setattr(builds, "write_table", write)
+    builds.build_all_tables(spark, larger, root)
+    _same_as_fresh(spark, root)
+    assert EventTables.from_built(spark, root).table("dim_product").count() == 2

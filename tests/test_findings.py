@@ -84,3 +84,14 @@ def test_single_request_forms_agree_with_table_forms(spark, sf001):
     assert products.top_products_by(t.products, "nonsense", 5).select("ranked_by").distinct().first()[0] == "views"
     assert catalog.top_categories_by(t.categories, "nonsense", 3, 50).select("ranked_by").distinct().first()[0] == \
         "revenue"
+
+
+def test_every_intent_has_an_answer_without_gaps(spark):
+    """Also where the log holds one event only, so that most reports are empty."""
+    from cartwheel.operators import questions
+    from tests.events import event, raw_frame
+    intents = {"empty", "no_match", *(name for name, _ in questions.INTENT_PATTERNS)}
+    for rows in ([event("s", 1, "view")], [event("s", 1, "cart"), event("s", 1, "purchase", 5)]):
+        found = questions.answers(EventTables(raw_frame(spark, rows))).collect()
+        assert {r["intent"] for r in found} == intents and len(found) == len(intents)
+        assert all(r["headline"] and r["caveat"] and "null" not in r["headline"] for r in found)

@@ -139,3 +139,11 @@ def test_empty_input_gives_empty_or_zero_reports(spark):
     assert rollups.daily_funnel(fact).count() == 0
     m = funnel.macro_funnel(model.session_summary(fact)).first()
     assert m["viewing_sessions"] == 0 and m["view_to_cart_pct"] is None
+
+
+def test_money_keeps_small_prices_and_leaves_out_absurd_ones(spark):
+    from cartwheel.plans.tables import EventTables
+    from tests.events import event, raw_frame
+    prices = (0.00004, 12.5, float("inf"), 1e36)
+    rows = [event("s", 1, "purchase", i, price=p) for i, p in enumerate(prices)]
+    assert EventTables(raw_frame(spark, rows)).daily.first()["revenue"] == 12.50004

@@ -27,6 +27,8 @@ def test_csv_files_with_different_column_orders(spark):
     df = union_event_files(spark, {"one": os.path.join(folder, "one.csv"), "two": os.path.join(folder, "two.csv")},
                            fmt="csv")
     got = [r.asDict() for r in df.orderBy("source").collect()]
+    mixed = union_event_files(spark, {"both": folder}, fmt="csv").drop("source")
+    assert [r.asDict() for r in mixed.collect()] == [{k: v for k, v in g.items() if k != "source"} for g in got]
     assert [g["source"] for g in got] == ["one", "two"]
     for g in got:
         assert g["event_time"] == dt.datetime(2026, 3, 1, 10, 0, 0)
