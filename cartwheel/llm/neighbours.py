@@ -87,7 +87,7 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.size("embedding") == (size["n"] if size else 0))
 
 
-def nearest(embeddings: DataFrame, count: int = 5, query_every: int = 50, probe_share: float = 0.25) -> DataFrame:
+def nearest(embeddings: DataFrame, count: int = 5, query_every: int = 50, probe_share: float = 0.8) -> DataFrame:
     """For every row whose id is divisible by ``query_every``: its ``count`` nearest other rows by cosine.
 
     Columns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. Repeated rows
