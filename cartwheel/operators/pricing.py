@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import band_order, category_label, money, pct
@@ -24,8 +24,9 @@ def price_band_conversion(bands: DataFrame) -> DataFrame:
 
 def price_band_share(bands: DataFrame) -> DataFrame:
     """Each band's share of views against its share of revenue, with its conversion."""
-    totals = bands.agg(F.sum("view_events").alias("_views"), F.sum(money("revenue")).cast("double").alias("_rev"))
-    return bands.crossJoin(F.broadcast(totals)).select(
+    every = Window.partitionBy()      # one row per band: nine at most
+    return bands.select("*", F.sum("view_events").over(every).alias("_views"),
+                        F.sum(money("revenue")).over(every).cast("double").alias("_rev")).select(
         "price_band", "band_order",
         pct("view_events", "_views").alias("views_share_pct"),
         pct("revenue", "_rev").alias("revenue_share_pct"),

@@ -6,7 +6,7 @@ a small DataFrame. ``profile_checks`` lists them by name for the profile job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import money, pct
@@ -77,8 +77,8 @@ def event_time_range(raw: DataFrame) -> DataFrame:
 def event_type_breakdown(raw: DataFrame) -> DataFrame:
     """Raw rows per event type with the type's percentage of all rows."""
     per = raw.groupBy("event_type").agg(F.count(F.lit(1)).alias("n"))
-    total = raw.agg(F.count(F.lit(1)).alias("_all"))
-    return per.crossJoin(F.broadcast(total)).select("event_type", "n", pct("n", "_all").alias("pct")).orderBy(
+    # the window sees one row per event type
+    return per.withColumn("_all", F.sum("n").over(Window.partitionBy())).select("event_type", "n", pct("n", "_all").alias("pct")).orderBy(
         F.col("n").desc())
 
 
@@ -106,10 +106,9 @@ DUPLICATE_KEY = ["event_time", "event_type", "product_id", "category_id", "brand
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """All raw rows, and how many are repeats of another row on eight columns (NULLs equal)."""
-    distinct = raw.select(*DUPLICATE_KEY).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    total = raw.agg(F.count(F.lit(1)).alias("total_rows"))
-    return total.crossJoin(distinct).select(
-        "total_rows", (F.col("total_rows") - F.col("_distinct")).alias("duplicate_rows"))
+    copies = raw.groupBy(*DUPLICATE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    return copies.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
+                      F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_rows"))
 
 
 def price_sanity(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ quintiles) runs through the parallel ranking helpers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import money, money_avg, money_sum, pct
@@ -22,8 +22,8 @@ def user_segments(users: DataFrame) -> DataFrame:
         F.avg("total_sessions").alias("avg_sessions_per_user"),
         money_avg("total_revenue").alias("avg_revenue_per_user"),
         money_sum("total_revenue").alias("total_revenue_from_segment"))
-    total = users.agg(F.count(F.lit(1)).alias("_all"))
-    return seg.crossJoin(F.broadcast(total)).select(
+    # one row per segment: four at most
+    return seg.withColumn("_all", F.sum("n_users").over(Window.partitionBy())).select(
         "activity_segment", "n_users", pct("n_users", "_all").alias("pct_of_users"),
         "avg_events_per_user", "avg_sessions_per_user", "avg_revenue_per_user", "total_revenue_from_segment"
     ).orderBy(F.col("total_revenue_from_segment").desc())

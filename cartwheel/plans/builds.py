@@ -55,6 +55,13 @@ def _write_observed(df: DataFrame, root: str, name: str, metrics: dict) -> dict:
     return obs.get
 
 
+def _write_products(fact: DataFrame, root: str) -> None:
+    """Write the product dimension, and log how many products carry more than one attribute triple."""
+    several = Observation("several_triples")
+    got = _write_observed(model.dim_product(fact, several), root, "dim_product", {"rows": F.count(F.lit(1))})
+    log.info("built dim_product: %s, %s products with more than one attribute triple", got, several.get.get("products"))
+
+
 def manifest(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """(table_name, n_rows) of stored tables, counted by Spark from the written files."""
     out = None
@@ -116,13 +123,11 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
             got = _write_observed(df, root, name, metrics)
             log.info("raw rows %s, deduplicated rows %s, prices too large to sum %s", raw_obs.get.get("raw_rows"), got.get("rows"),
                      got.get("prices_left_out"))
+        elif name == "dim_product":
+            _write_products(stored._stored["fact_events"], root)
         else:
             log.info("built %s: %s", name, _write_observed(df, root, name, metrics))
 
-    def log_several_triples():
-        several = model.products_with_several_triples(stored._stored["fact_events"]).first()[0]
-        log.info("products with more than one attribute triple: %s", several)
-
     # the four attribute rollups of the last wave share one scan of the fact and of the pairs
     def store_event_summary():
         stored._stored["event_summary"] = rollups.event_summary(stored._stored["fact_events"]).checkpoint()
@@ -137,12 +142,8 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
         mark(spark, root, TO_BUILD, " ".join(pending))
         for name in wave:
             stored._stored[name] = read_stored(spark, root, name)
-        after = []
-        if "dim_product" in todo:
-            after.append(log_several_triples)
         if "session_product_funnel" in wave:
-            after += [store_event_summary, store_pair_summary]
-        run_concurrently(after)
+            run_concurrently([store_event_summary, store_pair_summary])
     return manifest(spark, root, TABLE_NAMES)
 
 
@@ -237,11 +238,10 @@ def build_table(spark: SparkSession, tables: EventTables, name: str, root: str)
         df = model.fact_events(tables.raw.observe(raw_obs, F.count(F.lit(1)).alias("raw_rows")))
         got = _write_observed(df, root, name, metrics)
         log.info("raw rows %s, deduplicated rows %s", raw_obs.get.get("raw_rows"), got.get("rows"))
+    elif name == "dim_product":
+        _write_products(tables.fact, root)
     else:
         log.info("built %s: %s", name, _write_observed(df, root, name, metrics))
-    if name == "dim_product":
-        several = model.products_with_several_triples(tables.fact).first()[0]
-        log.info("products with more than one attribute triple: %s", several)
     return read_stored(spark, root, name).select(*columns)
 
 
@@ -265,6 +265,10 @@ def read_snapshot(spark: SparkSession, root: str, name: str, where=None, order_b
     return df.limit(limit) if limit is not None else df
 
 
+# Steps that a job over most of the tables reads more than once.
+READ_SEVERAL_TIMES = ("fact_events", "dim_product", "session_summary", "session_product_funnel", "event_summary",
+                      "pair_summary", "agg_user_metrics")
+
 # The fifteen metrics of the build reconciliation, in report order.
 RECONCILE_METRICS = ["raw_rows", "fact_rows", "duplicates_removed", "dim_product_rows", "dim_category_rows",
                      "session_rows", "pair_rows", "daily_rows", "product_metric_rows", "category_metric_rows",
@@ -319,8 +323,9 @@ def export_serving_snapshot(spark: SparkSession, tables: EventTables, out_root:
     Readers of the snapshot only filter, sort and limit these tables.
     """
     reports = snapshot_reports(tables)
-    run_concurrently([lambda n=name: write_table(tables.table(n), out_root, n) for name in SNAPSHOT_COPIES]
-                     + [lambda n=name, df=df: write_table(df.coalesce(1), out_root, n) for name, df in reports.items()])
+    copies = {name: tables.table(name) for name in SNAPSHOT_COPIES}
+    run_concurrently([lambda n=name, df=df: write_table(df, out_root, n) for name, df in copies.items()]
+                     + [lambda n=name, df=df: write_table(df.repartition(1), out_root, n) for name, df in reports.items()])
     return manifest(spark, out_root, SNAPSHOT_COPIES + list(reports))
 
 
@@ -342,7 +347,7 @@ def profile_raw_events(spark: SparkSession, raw: DataFrame, report_root: str) ->
         # one scan of the log answers five checks
         totals = source_totals(raw).checkpoint()
         for name in FROM_TOTALS:
-            write_table(checks[name](totals).coalesce(1), report_root, name)
+            write_table(checks[name](totals).repartition(1), report_root, name)
 
     def from_breakdown():
         breakdown = event_type_breakdown(raw).checkpoint()
@@ -379,12 +384,12 @@ def load_missing_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-count reconciliation of a build from both deliveries."""
-    return reconcile_row_counts(EventTables.from_folder(spark, data_dir, checkpoint_fact=True))
+    return reconcile_row_counts(EventTables.from_folder(spark, data_dir, READ_SEVERAL_TIMES))
 
 
 def export_serving_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the serving snapshot of both deliveries into a fresh folder; return its manifest."""
-    return export_serving_snapshot(spark, EventTables.from_folder(spark, data_dir, checkpoint_fact=True),
+    return export_serving_snapshot(spark, EventTables.from_folder(spark, data_dir, READ_SEVERAL_TIMES),
                                    work_dir(spark, "snapshot"))
 
 

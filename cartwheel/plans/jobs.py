@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators import (catalog, funnel, insights, model, pricing, products, quality, questions,
                                  trends, users)
 from cartwheel.plans import builds
-from cartwheel.plans.tables import EventTables, input_table
+from cartwheel.plans.tables import BASE_COLUMNS, EventTables, input_table
 from cartwheel.session import work_dir
 from cartwheel.sources.events import read_event_log
 
@@ -25,13 +25,18 @@ def _t(spark: SparkSession, data_dir: str) -> EventTables:
 
 def _build(spark: SparkSession, data_dir: str, name: str, shared: bool = False) -> DataFrame:
     """Build one modelled table from the deliveries and write it to a fresh folder under the checkpoint root."""
-    tables = EventTables.from_folder(spark, data_dir, checkpoint_fact=shared)
+    tables = _shared(spark, data_dir) if shared else _t(spark, data_dir)
     return builds.build_table(spark, tables, name, work_dir(spark, name))
 
 
-def _shared(spark: SparkSession, data_dir: str) -> EventTables:
-    """Tables for jobs that read the fact along several paths: the fact is checkpointed once."""
-    return EventTables.from_folder(spark, data_dir, checkpoint_fact=True)
+def _shared(spark: SparkSession, data_dir: str, columns: list[str] = BASE_COLUMNS) -> EventTables:
+    """Tables for jobs that read the fact along several paths: the log is cleaned once, and these columns are written."""
+    return EventTables.from_folder(spark, data_dir, ("fact_events",), columns)
+
+
+def _shared_pairs(spark: SparkSession, data_dir: str) -> EventTables:
+    """Tables for jobs made of several reports: the pairs and the rollups' summaries are written once, too."""
+    return EventTables.from_folder(spark, data_dir, ("fact_events", "session_product_funnel", "event_summary", "pair_summary"))
 
 
 # --- raw log and modelled tables -------------------------------------------
@@ -87,17 +92,17 @@ def build_product_metrics(spark, data_dir):
 
 def build_category_metrics(spark, data_dir):
     """The category rollup, written to a fresh folder under the checkpoint root."""
-    return _build(spark, data_dir, "agg_category_metrics")
+    return _build(spark, data_dir, "agg_category_metrics", shared=True)
 
 
 def build_brand_metrics(spark, data_dir):
     """The brand rollup, written to a fresh folder under the checkpoint root."""
-    return _build(spark, data_dir, "agg_brand_metrics")
+    return _build(spark, data_dir, "agg_brand_metrics", shared=True)
 
 
 def build_price_band_metrics(spark, data_dir):
     """The price-band rollup, written to a fresh folder under the checkpoint root."""
-    return _build(spark, data_dir, "agg_price_band_metrics")
+    return _build(spark, data_dir, "agg_price_band_metrics", shared=True)
 
 
 def build_user_metrics(spark, data_dir):
@@ -231,7 +236,7 @@ def revenue_pareto(spark, data_dir):
 
 def product_lifecycle(spark, data_dir):
     """Most-purchased products with their active span."""
-    t = _t(spark, data_dir)
+    t = _shared(spark, data_dir)
     return products.product_lifecycle(t.dim_product, t.fact)
 
 
@@ -239,32 +244,32 @@ def product_lifecycle(spark, data_dir):
 
 def category_funnel(spark, data_dir):
     """Busy categories with rates and shares."""
-    return catalog.category_funnel(_t(spark, data_dir).categories)
+    return catalog.category_funnel(_shared(spark, data_dir).categories)
 
 
 def top_categories(spark, data_dir):
     """Top categories by revenue, views and conversion."""
-    return catalog.top_categories(_t(spark, data_dir).categories)
+    return catalog.top_categories(_shared(spark, data_dir).categories)
 
 
 def traffic_revenue_gap(spark, data_dir):
     """Categories whose view share most exceeds their revenue share."""
-    return catalog.traffic_revenue_gap(_t(spark, data_dir).categories)
+    return catalog.traffic_revenue_gap(_shared(spark, data_dir).categories)
 
 
 def category_revenue_contribution(spark, data_dir):
     """Categories ranked by revenue with cumulative share."""
-    return catalog.category_revenue_contribution(_t(spark, data_dir).categories)
+    return catalog.category_revenue_contribution(_shared(spark, data_dir).categories)
 
 
 def brand_performance(spark, data_dir):
     """Leading brands by revenue."""
-    return catalog.brand_performance(_t(spark, data_dir).brands)
+    return catalog.brand_performance(_shared(spark, data_dir).brands)
 
 
 def brand_extremes(spark, data_dir):
     """Best and worst converting busy brands."""
-    return catalog.brand_extremes(_t(spark, data_dir).brands)
+    return catalog.brand_extremes(_shared(spark, data_dir).brands)
 
 
 def category_engagement_depth(spark, data_dir):
@@ -274,24 +279,24 @@ def category_engagement_depth(spark, data_dir):
 
 def funnel_friction_ranking(spark, data_dir):
     """Busy categories tagged by their weakest funnel stage."""
-    return catalog.funnel_friction_ranking(_t(spark, data_dir).categories)
+    return catalog.funnel_friction_ranking(_shared(spark, data_dir).categories)
 
 
 def category_scorecard(spark, data_dir):
     """Busy categories labelled by view and revenue share."""
-    return catalog.category_scorecard(_t(spark, data_dir).categories)
+    return catalog.category_scorecard(_shared(spark, data_dir).categories)
 
 
 # --- price ------------------------------------------------------------------
 
 def price_band_conversion(spark, data_dir):
     """Per price band conversion, abandonment and revenue."""
-    return pricing.price_band_conversion(_t(spark, data_dir).bands)
+    return pricing.price_band_conversion(_shared(spark, data_dir).bands)
 
 
 def price_band_share(spark, data_dir):
     """Per price band share of views and revenue."""
-    return pricing.price_band_share(_t(spark, data_dir).bands)
+    return pricing.price_band_share(_shared(spark, data_dir).bands)
 
 
 def category_price_band_conversion(spark, data_dir):
@@ -328,12 +333,12 @@ def engagement_deciles(spark, data_dir):
 
 def rfm_segments(spark, data_dir):
     """Recency, frequency and monetary score triples of purchasers."""
-    return users.rfm_segments(_t(spark, data_dir).fact)
+    return users.rfm_segments(_shared(spark, data_dir, ["event_date", "event_type", "price", "user_id"]).fact)
 
 
 def weekly_purchase_cohorts(spark, data_dir):
     """Weekly cohorts and their purchasing share in the next weeks."""
-    return users.weekly_purchase_cohorts(_t(spark, data_dir).fact)
+    return users.weekly_purchase_cohorts(_shared(spark, data_dir, ["event_date", "event_type", "user_id"]).fact)
 
 
 def session_depth_conversion(spark, data_dir):
@@ -377,7 +382,7 @@ def category_movers(spark, data_dir):
 
 def price_band_extremes(spark, data_dir):
     """Best and worst converting price bands."""
-    return insights.price_band_extremes(_t(spark, data_dir).bands)
+    return insights.price_band_extremes(_shared(spark, data_dir).bands)
 
 
 def latest_week_change(spark, data_dir):
@@ -388,7 +393,7 @@ def latest_week_change(spark, data_dir):
 
 def insight_feed(spark, data_dir):
     """Up to eight ranked findings."""
-    t = _shared(spark, data_dir)
+    t = _shared_pairs(spark, data_dir)
     return insights.insight_feed(t.categories, t.pairs, t.bands, t.products)
 
 
@@ -399,9 +404,9 @@ def route_questions(spark, data_dir):
 
 def answer_questions(spark, data_dir):
     """Each analyst question answered from its report."""
-    return questions.answer_questions(input_table(spark, data_dir, "analyst_questions"), _shared(spark, data_dir))
+    return questions.answer_questions(input_table(spark, data_dir, "analyst_questions"), _shared_pairs(spark, data_dir))
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "EventTables", "annotations", "catalog", "funnel", "input_table", "insights",
+    "BASE_COLUMNS", "DataFrame", "SparkSession", "EventTables", "annotations", "catalog", "funnel", "input_table", "insights",
     "model", "pricing", "builds", "work_dir", "products", "quality", "questions", "read_event_log", "trends", "users")]

@@ -1,9 +1,10 @@
 """A lazy view of every modelled table of one event log.
 
 ``EventTables`` derives each table on first access from the raw log, or reads
-it from a folder written by ``build_all_tables``. Nothing is collected or
-cached: each attribute is a lazy DataFrame, and a query that uses several of
-them lets Catalyst share the common scans and shuffles.
+it from a folder written by ``build_all_tables``. Attributes are lazy
+DataFrames. A job that reads a step along several paths names it in
+``write_once``: the step is then written as Parquet on first use and read back
+from there, so it is computed once and later reads scan only their columns.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import model, rollups
-from cartwheel.session import checkpoint_root
+from cartwheel.session import work_dir
 from cartwheel.sources.events import read_event_log, read_table
 
 # Names of the eleven modelled tables, in build order.
@@ -21,25 +22,30 @@ TABLE_NAMES = ["fact_events", "dim_product", "dim_category", "session_summary",
                "agg_daily_funnel", "agg_product_metrics", "agg_category_metrics", "agg_brand_metrics",
                "agg_price_band_metrics", "agg_user_metrics"]
 
+# Columns of the fact that the other tables and most reports are derived from.
+BASE_COLUMNS = ["event_time", "event_date", "event_type", "product_id", "category_id", "category_code", "brand", "price",
+                "price_band", "user_id", "user_session"]
+
 
 class EventTables:
     """The modelled tables of one raw event log, each derived lazily."""
 
     def __init__(self, raw: DataFrame | None = None, stored: dict[str, DataFrame] | None = None,
-                 checkpoint_fact: bool = False):
+                 write_once: tuple[str, ...] = (), fact_columns: list[str] = BASE_COLUMNS):
         self._raw = raw
         self._stored = dict(stored or {})
-        self._checkpoint_fact = checkpoint_fact
+        self._write_once = write_once
+        self._fact_columns = fact_columns
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, checkpoint_fact: bool = False) -> "EventTables":
+    def from_folder(cls, spark: SparkSession, data_dir: str, write_once: tuple[str, ...] = (),
+                    fact_columns: list[str] = BASE_COLUMNS) -> "EventTables":
         """Tables of the deliveries stored in ``data_dir``.
 
-        With ``checkpoint_fact`` the clean fact is written once to the shared
-        checkpoint folder, so a query that reads it along several paths
-        (events, pairs, dimensions) deduplicates the log only once.
+        Steps named in ``write_once`` go to fresh folders under the shared checkpoint folder when they
+        are first used; of the fact, only ``fact_columns`` do.
         """
-        return cls(read_event_log(spark, data_dir), checkpoint_fact=checkpoint_fact)
+        return cls(read_event_log(spark, data_dir), write_once=write_once, fact_columns=fact_columns)
 
     @classmethod
     def from_built(cls, spark: SparkSession, root: str) -> "EventTables":
@@ -49,7 +55,14 @@ class EventTables:
     def _get(self, name: str, build):
         if name in self._stored:
             return self._stored[name]
-        return build()
+        df = build()
+        if name not in self._write_once:
+            return df
+        if name == "fact_events":
+            df = df.select(*self._fact_columns)
+        path = work_dir(df.sparkSession, name)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     @property
     def raw(self) -> DataFrame:
@@ -59,14 +72,7 @@ class EventTables:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._get("fact_events", self._derive_fact)
-
-    def _derive_fact(self) -> DataFrame:
-        fact = model.fact_events(self.raw)
-        if self._checkpoint_fact:
-            checkpoint_root(fact.sparkSession)
-            fact = fact.checkpoint(eager=True)
-        return fact
+        return self._get("fact_events", lambda: model.fact_events(self.raw))
 
     @cached_property
     def dim_product(self) -> DataFrame:

@@ -56,3 +56,15 @@ def test_product_rollup_joins_one_row_per_key(built):
     plan = derived.products._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftOuter") == 2
     assert plan.count("Aggregate [product_id") >= 2
+
+
+@pytest.mark.parametrize("name", ["user_segments", "event_type_breakdown", "duplicate_rows"])
+def test_each_delivery_is_scanned_once(spark, data_root, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert plan_of(df).count("FileScan parquet") == 2
+
+
+@pytest.mark.parametrize("name", ["category_funnel", "price_band_share", "product_lifecycle", "weekly_purchase_cohorts"])
+def test_reports_with_several_paths_read_the_stored_fact(spark, data_root, name):
+    files = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert files and all("/fact_events-" in f for f in files)
