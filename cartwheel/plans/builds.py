@@ -470,26 +470,6 @@ def _count_of(statement: str) -> str:
     return f"(SELECT count(*) FROM ({statement}))"
 
 
-def _snapshot_sql() -> str:
-    from cartwheel.operators import funnel as fn, pricing, trends, users
-    reports = [
-        ("snapshot_overview_kpis", fn.OVERVIEW_KPIS_SQL),
-        ("snapshot_funnel_stages", fn.FUNNEL_STAGES_SQL),
-        ("snapshot_category_movers", trends.CATEGORY_MOVERS_SQL.replace("LIMIT 20", "LIMIT 60")),
-        ("snapshot_new_vs_returning_weekly", users.NEW_VS_RETURNING_WEEKLY_SQL),
-        ("snapshot_user_segments", users.USER_SEGMENTS_SQL),
-        ("snapshot_repeat_purchase_summary", users.REPEAT_PURCHASE_SUMMARY_SQL),
-        ("snapshot_category_price_band_conversion", pricing.category_price_band_conversion_sql(20)),
-        ("snapshot_abandonment_by_category", fn.abandonment_by_category_sql(0, None)),
-    ]
-    copies = [(n, rollups.rollup_sql(f"SELECT * FROM {n}")) for n in SNAPSHOT_COPIES]
-    return "\nUNION ALL ".join(f"SELECT '{n}' AS table_name, CAST({_count_of(s)} AS BIGINT) AS n_rows"
-                               for n, s in copies + reports)
-
-
-EXPORT_SERVING_SNAPSHOT_SQL = _snapshot_sql()
-
-
 def _profile_sql() -> str:
     from cartwheel.operators import quality as q
     checks = [("rows_per_source", q.ROWS_PER_SOURCE_SQL), ("schema_report", q.SCHEMA_REPORT_SQL),

@@ -19,13 +19,16 @@ def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(data_root(), scale)
 
 
-def duck_frame(sql: str, folder: str) -> pd.DataFrame:
+def duck_frame(sql: str, folder: str, stored: dict | None = None) -> pd.DataFrame:
+    """Run a statement over the input tables in ``folder`` and ``stored`` tables, given as lists of their files."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for name, files in (stored or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet({files})")
     return con.execute(sql).fetch_df()
 
 
@@ -70,10 +73,10 @@ def _close(a, b, rel=1e-9):
     return a == b
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, ordered: bool = False) -> int:
+def assert_same_rows(spark_df, sql: str, folder: str, ordered: bool = False, stored: dict | None = None) -> int:
     """Assert the Spark DataFrame and the DuckDB statement return the same rows; return the count."""
     left = spark_df.toPandas()
-    right = duck_frame(sql, folder)
+    right = duck_frame(sql, folder, stored)
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     lrows, rrows = rows_of(left), rows_of(right)
     assert len(lrows) == len(rrows), (len(lrows), len(rrows))
