@@ -127,8 +127,9 @@ def _email(value: Column, key: str) -> Column:
 KINDS: dict[str, tuple[str, Callable]] = {
     "email": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}", _email),
     "access_key": (r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b", _after("A[KS]IA", (DIGITS + UPPER,))),
-    "password": (r"\b(?:password|passwd|secret|token)=[^\s\"'&;,()<>]{3,127}[A-Za-z0-9]", _after("[a-z]+=", (DIGITS, LOWER, UPPER))),
+    "password": (r"\b(?i:password|passwd|secret|token)=[^\s\"'&;,()<>]{3,127}[A-Za-z0-9]", _after("[A-Za-z]+=", (DIGITS, LOWER, UPPER))),
     "hex_token": (r"(?<=[\"'=])[0-9a-f]{32,64}(?=[\"']|\b)", _after("", (HEX,))),
+    "upper_hex_token": (r"(?<=[\"'=])[0-9A-F]{32,64}(?=[\"']|\b)", _after("", (HEX.upper(),))),
     "date": (r"(?<![\d-])(?:1[89]|2[01])\d\d-[01]\d-[0-3]\d(?![\d-])", _date),
     "phone": (r"(?<![\d+])\+1 ?\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d+(-])\(?[2-9]\d\d\)?[ -]\d{3}-\d{4}(?![\d-])", _after(r"\+1|", (DIGITS,))),
     "address": (r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)", _address),
