@@ -20,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cartwheel.llm.common import stored
 from cartwheel.llm.records import changes, compare_sorted, ordered, signed
@@ -135,10 +135,10 @@ def _documents(search: WindowSearch, texts: list[bytes]) -> Iterator[tuple[int,
         yield first, last, Symbols(np.concatenate(own)), np.append(0, ends[:-1]), ends
 
 
-def document_keys(docs: DataFrame) -> DataFrame:
-    """``doc_key`` (the id, or the highest number for none) and the UTF-8 bytes of ``text`` (null: none)."""
+def document_keys(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_key`` (the id, or the highest number for none), the UTF-8 bytes of ``text`` (null: none), and ``more``."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_key"),
-                       F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+                       F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"), *more)
 
 
 def text_tag(text: bytes) -> int:

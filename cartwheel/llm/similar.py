@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cartwheel.llm.common import map_batches, stored
 from cartwheel.llm.components import components
@@ -198,21 +198,27 @@ def _verified_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return members.repartition(*key).sortWithinPartitions(*key, "name").mapInArrow(_verify, "a long, b long")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """Per document: ``n_shingles``, and as ``component_id`` the smallest id that links lead to, its own included.
+def _text_key(text: Column) -> Column:
+    """Tells texts under one id apart, and those without an id."""
+    return F.xxhash64(text)
 
-    Documents are linked if their sets of shingles are alike by 75% or more. Texts without words have
-    no shingles and no links. Rows without an id are linked too, but lend no id to their group.
+
+def _grouped_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All texts with their sets, and every distinct set with its ``component`` and the first text that has it.
+
+    A text is named by its ``doc_key`` and ``text_key``. Texts without words have no set among the distinct ones.
     """
     texts = document_keys(docs)
 
     def summary(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingles(t) for t in batch.column(1).to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(f) for f in found], pa.int64()),
-                                           pa.array([fingerprint(f) for f in found], pa.int64())], ["doc_key", "n_shingles", "set"])
+        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([len(f) for f in found], pa.int64()),
+                                           pa.array([fingerprint(f) for f in found], pa.int64())], ["doc_key", "text_key", "n_shingles", "set"])
 
-    rows = stored(map_batches(texts, summary, "doc_key long, n_shingles long, set long"), "set-sizes")
-    distinct = rows.where("n_shingles > 0").groupBy("set", "n_shingles").agg(F.min("doc_key").alias("first_doc"))
+    rows = stored(map_batches(texts.withColumn("text_key", _text_key(F.col("text"))), summary,
+                              "doc_key long, text_key long, n_shingles long, set long"), "set-sizes")
+    distinct = (rows.where("n_shingles > 0").groupBy("set", "n_shingles").agg(F.min(F.struct("doc_key", "text_key")).alias("first"))
+                .select("set", "n_shingles", F.col("first.doc_key").alias("first_doc"), F.col("first.text_key").alias("first_text")))
     matches = compare_sorted(stored(compare_sorted(texts, _short_prefixes, 2, _count_common, "block binary", together=2), "matches"),
                              unpack_blocks(2), 2, _total_matches, "name long, matches long", together=1, even=True)
     asked = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / 10))
@@ -233,9 +239,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     edges = compare_sorted(prefixes, unpack_blocks(2), 2, _link_to_first, "a long, b long", together=2)
     groups = stored(components(edges), "candidate-groups")
     joined = components(_verified_links(sets, groups))
-    ids = F.when(F.col("first_doc") != NO_ID, F.col("first_doc"))
-    of_set = distinct.join(joined, F.col("set") == F.col("node"), "left").select(
-        F.col("set").alias("of_set"), F.coalesce("component", "set").alias("component"), ids.alias("first_id"))
+    return rows, distinct.join(joined, F.col("set") == F.col("node"), "left").select(
+        F.col("set").alias("of_set"), F.coalesce("component", "set").alias("component"), "first_doc", "first_text")
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """Per document: ``n_shingles``, and as ``component_id`` the smallest id that links lead to, its own included.
+
+    Documents are linked if their sets of shingles are alike by 75% or more. Texts without words have
+    no shingles and no links. Rows without an id are linked too, but lend no id to their group.
+    """
+    rows, sets = _grouped_sets(docs)
+    of_set = sets.withColumn("first_id", F.when(F.col("first_doc") != NO_ID, F.col("first_doc")))
     lowest = of_set.groupBy(F.col("component").alias("of_component")).agg(F.min("first_id").alias("component_id"))
     named = of_set.join(lowest, F.col("component") == F.col("of_component")).select("of_set", "component_id")
     doc_id = F.when(F.col("doc_key") != NO_ID, F.col("doc_key"))
@@ -244,9 +259,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without documents linked to one with a smaller id. Equal rows become one; rows without an id stay unless linked to one with an id."""
-    groups = similar_documents(docs)
-    first = groups.where("component_id is null or doc_id = component_id").select(F.struct("doc_id").alias("_first")).distinct()
+    """``docs`` with one document of every group of linked ones: that with the smallest id, or any if none has an id.
+
+    Texts without words are in no group and stay. Equal rows become one.
+    """
+    rows, sets = _grouped_sets(docs)
+    first = (sets.groupBy("component").agg(F.min(F.struct("first_doc", "first_text")).alias("first")).select("first.*")
+             .unionByName(rows.where("n_shingles = 0").select(F.col("doc_key").alias("first_doc"), F.col("text_key").alias("first_text")).distinct()))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc")
-    kept = docs.select(row).join(first, F.col("_doc.doc_id").eqNullSafe(F.col("_first.doc_id")), "left_semi")
+    named = document_keys(docs, row).select("_doc", "doc_key", _text_key(F.col("text")).alias("text_key"))
+    kept = named.join(first, (F.col("doc_key") == F.col("first_doc")) & (F.col("text_key") == F.col("first_text")), "left_semi")
     return kept.select("_doc.*").dropDuplicates(["doc_id", "text"])

@@ -69,6 +69,17 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [4, 6, 8]
 
 
+def test_one_of_each_group_stays_without_ids_too(spark):
+    rng = random.Random(5)
+    named, unnamed, single, used = (prose(rng, 60) for _ in range(4))
+    docs = documents(spark, [(None, unnamed), (None, unnamed + " more"), (None, unnamed + " again"), (None, single), (None, None),
+                             (7, named), (None, named + " more"), (3, used), (7, used + " more")])
+    kept = [(r["doc_id"], r["text"]) for r in similar.keep_one_of_each(docs).collect()]
+    assert sum((text or "").startswith(unnamed) for _, text in kept) == 1
+    assert sorted((k for k in kept if not (k[1] or "").startswith(unnamed)), key=str) == sorted(
+        [(None, single), (None, None), (7, named), (3, used)], key=str)
+
+
 def test_components_of_paths_and_stars(spark):
     rng = np.random.default_rng(1)
     names = rng.permutation(200).tolist()
