@@ -1,9 +1,10 @@
 """Web archives: write pages as WARC records, and read archives as a table of chunks.
 
 Archives are plain WARC/1.1 files written by Spark's text writer, one record per row, so
-they reach any store Spark can write to. Reading streams a file's lines through a small
-state machine that never holds a whole record: a payload comes out as rows of at most
-``chunk_bytes``, each with the digest of the record up to there.
+they reach any store Spark can write to. Reading passes a file's lines through a small
+state machine: a payload comes out as rows of at most ``chunk_bytes``, each with the digest
+of the record up to there. Lines arrive whole and in batches, so a task needs memory for the
+lines of one Arrow batch, and a payload without line feeds is held as one line.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def _base32(digest) -> str:
 
 
 def chunk_records(lines: Iterator[bytes], chunk_bytes: int, with_data: bool) -> Iterator[tuple]:
-    """Turn the lines of archives (without their line feeds) into chunk rows, holding one chunk at most."""
+    """Turn the lines of archives (without their line feeds) into chunk rows, holding one line and one chunk at most."""
     header: dict[bytes, bytes] | None = None
     left, chunk, seen, digest, held = 0, 0, 0, hashlib.sha1(), bytearray()
 
