@@ -146,6 +146,15 @@ def text_tag(text: bytes) -> int:
     return (crc32(text) >> 1) << 32
 
 
+def _tag_of_text() -> Column:
+    """The upper half of ``text_tag``. Joined with the id, it spreads texts without one over many keys."""
+    return F.shiftright(F.crc32("text"), 1)
+
+
+def _tag_of_mark() -> Column:
+    return F.shiftright("position", 32)
+
+
 def _group_records(search: WindowSearch, symbols: Symbols, first: np.ndarray, span: int, low: np.ndarray | int,
                    high: np.ndarray | int) -> list[np.ndarray]:
     """Hashes of the core and the surroundings of groups of ``span`` windows from ``first`` on, in documents from ``low`` to ``high``."""
@@ -229,9 +238,9 @@ class Marks:
 
 def _marked(texts: DataFrame, marks: DataFrame) -> DataFrame:
     """Each text with the groups of windows marked in it, as three lists (null for none)."""
-    by_doc = (marks.groupBy(F.col("doc_key").alias("key"))
+    by_doc = (marks.groupBy(F.col("doc_key").alias("key"), _tag_of_mark().alias("tag"))
               .agg(F.collect_list(F.struct("position", "span", "settled")).alias("marks")))
-    return (texts.join(by_doc, F.col("doc_key") == F.col("key"), "left")
+    return (texts.join(by_doc, (F.col("doc_key") == F.col("key")) & (_tag_of_text() == F.col("tag")), "left")
             .select("doc_key", "text", "marks.position", "marks.span", "marks.settled"))
 
 
@@ -283,8 +292,9 @@ def repeated_windows(docs: DataFrame, search: WindowSearch, look: Callable) -> D
     texts = document_keys(docs)
 
     def open_texts(marks: DataFrame, last: DataFrame) -> DataFrame:
-        keys = last.where("not settled").select(F.col("doc_key").alias("open_key")).distinct()
-        return stored(_marked(texts.join(keys, F.col("doc_key") == F.col("open_key"), "left_semi"), marks), "open-texts")
+        keys = last.where("not settled").select(F.col("doc_key").alias("open_key"), _tag_of_mark().alias("open_tag")).distinct()
+        own = (F.col("doc_key") == F.col("open_key")) & (_tag_of_text() == F.col("open_tag"))
+        return stored(_marked(texts.join(keys, own, "left_semi"), marks), "open-texts")
 
     wide = stored(compare_sorted(texts, _anchor_records(search), 4, _settle_groups(search, search.reach + 1), schema), "wide-groups")
     small = stored(compare_sorted(open_texts(wide, wide), _open_records(search, 4, False), 4,

@@ -203,6 +203,15 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def _first_texts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``name`` and ``text`` of the chosen sets.
+
+    A merge join at every size: the candidates grow with the corpus, so they are never broadcast.
+    """
+    return (texts.join(chosen.hint("merge"), (F.col("doc_key") == F.col("first_doc")) & (_text_key(F.col("text")) == F.col("first_text")))
+            .select("name", "text"))
+
+
 def _grouped_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All texts with their sets, and every distinct set with its ``component`` and the first text that has it.
 
@@ -223,7 +232,7 @@ def _grouped_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                              unpack_blocks(2), 2, _total_matches, "name long, matches long", together=1, even=True)
     asked = F.greatest(F.lit(1), F.ceil(F.col("n_shingles") / 10))
     chosen = stored(distinct.join(matches, F.col("set") == F.col("name")).where(F.col("matches") >= asked)
-                    .select("name", "first_doc"), "candidate-sets")
+                    .select("name", "first_doc", "first_text"), "candidate-sets")
 
     def whole_set(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [shingles(t) for t in batch.column(1).to_pylist()]
@@ -231,9 +240,7 @@ def _grouped_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own, pa.int64())), pa.array([len(found[i]) for i in own], pa.int64()),
                                            pa.array([found[i].tobytes() for i in own], pa.binary())], ["name", "size", "shingles"])
 
-    # A merge join at every size: the candidates grow with the corpus, so they are never broadcast.
-    sets = stored(map_batches(texts.join(chosen.hint("merge"), F.col("doc_key") == F.col("first_doc")).select("name", "text"),
-                              whole_set, "name long, size long, shingles binary").dropDuplicates(["name"]), "whole-sets")
+    sets = stored(map_batches(_first_texts(texts, chosen), whole_set, "name long, size long, shingles binary").dropDuplicates(["name"]), "whole-sets")
     rated = stored(compare_sorted(sets, _stored_sets, 3, _rate_shingles, "block binary", together=2), "rated-shingles")
     prefixes = stored(compare_sorted(rated, unpack_blocks(3), 3, _rarest_first, "block binary", together=1, even=True), "prefixes")
     edges = compare_sorted(prefixes, unpack_blocks(2), 2, _link_to_first, "a long, b long", together=2)

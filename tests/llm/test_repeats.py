@@ -88,6 +88,14 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
         assert remove(documents(spark, [])).count() == 0
 
 
+def test_texts_without_an_id_get_only_their_own_marks(spark):
+    texts = [f"text {i}".encode() for i in range(20)]
+    marks = spark.createDataFrame([(repeats.NO_ID, repeats.text_tag(t) + k, 1, True) for t in texts for k in range(3)],
+                                  "doc_key long, position long, span int, settled boolean")
+    rows = repeats._marked(repeats.document_keys(documents(spark, [(None, t.decode()) for t in texts])), marks).collect()
+    assert sorted((bytes(r["text"]), sorted(r["position"])) for r in rows) == sorted((t, [repeats.text_tag(t) + k for k in range(3)]) for t in texts)
+
+
 def test_kept_text(spark):
     text = prose(random.Random(6), 70)
     rows = remove_passages(documents(spark, [text, f"before  {text}\n after"]), with_text=True).orderBy("doc_id").collect()

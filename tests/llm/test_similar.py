@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cartwheel.llm import similar
+from cartwheel.llm import repeats, similar
 from cartwheel.llm.components import components
 from tests.llm.corpus import documents, prose
 from tests.llm.test_repeats import copied_corpus
@@ -80,6 +81,12 @@ def test_one_of_each_group_stays_without_ids_too(spark):
         [(None, single), (None, None), (7, named), (3, used)], key=str)
 
 
+def test_each_set_is_read_from_one_text_without_an_id(spark):
+    texts = repeats.document_keys(documents(spark, [(None, f"text {i}") for i in range(20)]))
+    chosen = texts.select(F.crc32("text").alias("name"), F.col("doc_key").alias("first_doc"), F.xxhash64("text").alias("first_text"))
+    assert similar._first_texts(texts, chosen).count() == 20
+
+
 def test_components_of_paths_and_stars(spark):
     rng = np.random.default_rng(1)
     names = rng.permutation(200).tolist()
