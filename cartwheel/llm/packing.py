@@ -23,6 +23,7 @@ from cartwheel.llm.tokens import word_encoder
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
+TEXTS_AT_ONCE = 200         # encoded together, so that memory follows a few texts and not an Arrow batch
 PIECES_PER_GROUP = 50_000   # packed together in one task; a larger table has more groups
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -39,15 +40,16 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, wi
     names = [c.split()[0] for c in f"{_PIECE}, {_HALVES}, ids binary".split(", ")][:8 if with_ids else 7]
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoded = word_encoder(tokenizer_path).encode([t or b"" for t in batch.column(1).to_pylist()])
         rows = []
-        for doc_id, ids in zip(batch.column(0).to_pylist(), encoded):
-            ids += end
-            total = len(ids) // 4
-            for start in range(0, total, window):
-                piece = ids[4 * start:4 * (start + window)]
-                rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total,
-                             zlib.crc32(piece[:2 * window]), zlib.crc32(piece[2 * window:]), piece))
+        for some in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+            encoded = word_encoder(tokenizer_path).encode([t or b"" for t in some.column(1).to_pylist()])
+            for doc_id, ids in zip(some.column(0).to_pylist(), encoded):
+                ids += end
+                total = len(ids) // 4
+                for start in range(0, total, window):
+                    piece = ids[4 * start:4 * (start + window)]
+                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total,
+                                 zlib.crc32(piece[:2 * window]), zlib.crc32(piece[2 * window:]), piece if with_ids else None))
         return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, zip(*rows))], names)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))

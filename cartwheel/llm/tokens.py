@@ -8,19 +8,19 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-_CACHE_WORDS = 1_000_000     # words remembered per Python worker; later ones are encoded each time
+_CACHE_BYTES = 160 << 20     # what the remembered words of a Python worker may take
+_ENTRY_BYTES = 150           # what Python needs for a remembered word besides its letters and ids
 _BATCH_WORDS = 2_000
 
-
-_LAST_MARK = re.compile(rb"(?<=[a-z0-9])([,.])(?=[ \n]|$)")
+_LAST_MARKS = re.compile(rb"(?<=[a-z0-9])([!-&(-/:-@\[-`{-~]+)(?=[ \n]|$)")   # all ASCII marks but the apostrophe
 
 
 def _words(text: bytes) -> list[bytes]:
-    """Words as the tokenizer sees them: in lower case, and with a last comma or full stop on its own.
+    """Words as the tokenizer sees them: in lower case, and with the marks at its end on their own.
 
     This leaves far fewer different words. Texts that may hold special tokens are only split at white space.
     """
-    return text.split() if b"<|" in text else _LAST_MARK.sub(rb" \1", text.lower()).split()
+    return text.split() if b"<|" in text else _LAST_MARKS.sub(rb" \1", text.lower()).split()
 
 
 class WordEncoder:
@@ -29,6 +29,8 @@ class WordEncoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}    # words remembered before; those still in use move to the newer ones
+        self._size = 0
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -47,17 +49,17 @@ class WordEncoder:
         return found
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text. Memory grows with the texts passed at once, so callers pass a few hundred at a time."""
         split = [_words(t) for t in texts]
-        known = self._known
-        new = self._encode_words(list({w for words in split for w in words if w not in known}))
-        if len(known) + len(new) <= _CACHE_WORDS:
-            known.update(new)
-            new = known
-        elif len(known) < _CACHE_WORDS:
-            known.update(list(new.items())[:_CACHE_WORDS - len(known)])
-        if new is known:
-            return [b"".join([known[w] for w in words]) for words in split]
-        return [b"".join([known.get(w) if w in known else new[w] for w in words]) for words in split]
+        missing = {w for words in split for w in words if w not in self._known}
+        found = {w: self._older[w] for w in missing if w in self._older}
+        found.update(self._encode_words([w for w in missing if w not in found]))
+        self._known.update(found)
+        encoded = [b"".join([self._known[w] for w in words]) for words in split]
+        self._size += sum(len(w) + len(ids) + _ENTRY_BYTES for w, ids in found.items())
+        if self._size > _CACHE_BYTES // 2:
+            self._known, self._older, self._size = {}, self._known, 0
+        return encoded
 
 
 @lru_cache(maxsize=2)
