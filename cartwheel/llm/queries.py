@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import archives, grading, mixing, neighbours, packing, passages, pseudonyms, quality, similar, substrings
+from cartwheel.llm import alignment, archives, grading, mixing, neighbours, packing, passages, pseudonyms, quality, similar, substrings
 from cartwheel.llm.common import read_table
 from cartwheel.session import work_dir
 
@@ -64,3 +64,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar.similar_documents(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers lie on each other in every document."""
+    return alignment.align_documents(read_table(spark, folder, "documents"))
