@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm import alignment, archives, grading, mixing, neighbours, packing, passages, pseudonyms, quality, similar, substrings
+from cartwheel.llm import alignment, archives, exact, grading, mixing, neighbours, packing, passages, pseudonyms, quality, similar, substrings
 from cartwheel.llm.common import read_table
 from cartwheel.session import work_dir
 
@@ -69,3 +69,8 @@ def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public tokenizers lie on each other in every document."""
     return alignment.align_documents(read_table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of all that are equal but for white space."""
+    return exact.deduplicate_halves(read_table(spark, folder, "documents"))
