@@ -8,6 +8,7 @@ lineage: a lost executor costs one stage, not the whole build.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -81,6 +82,8 @@ BUILD_WAVES = [["fact_events"],
 
 # Notes beside the tables: what an unfinished build still has to write, and the first new day of an unfinished load.
 TO_BUILD, TO_REFRESH = "tables-to-build.txt", "load-to-finish.txt"
+# The folder that holds the fact's new date folders, until a merge has put them in place.
+TO_MERGE = "merge-to-finish.txt"
 
 
 def run_concurrently(tasks: list, max_workers: int = 4) -> list:
@@ -95,13 +98,17 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
     """Build the eleven modelled tables under ``root`` and return their row counts.
 
     With ``resume``, a table whose write completed is kept unless a table it
-    depends on is rebuilt; the six rollups are always rebuilt. Tables still to be
+    depends on is rebuilt; the six rollups are always rebuilt. After a load or merge
+    that stopped, all tables that follow from the fact are rebuilt. Tables still to be
     built are noted beside them before any is written, so a build that stops
     rebuilds all of these when it is run again. Tables of one wave are
     independent and are written concurrently.
     """
     stored = EventTables(stored={})
     unfinished = set((marked(spark, root, TO_BUILD) or "").split())
+    _finish_merge(spark, root)
+    if marked(spark, root, TO_REFRESH):     # a load stopped after the fact: what follows from it may be old
+        unfinished |= set(DEPENDS_ON) - {"fact_events"}
     pending: list[str] = []
     for name in (n for wave in BUILD_WAVES for n in wave):
         keep = resume and name not in ROLLUPS and name not in unfinished and table_complete(spark, root, name)
@@ -144,6 +151,7 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
             stored._stored[name] = read_stored(spark, root, name)
         if "session_product_funnel" in wave:
             run_concurrently([store_event_summary, store_pair_summary])
+    mark(spark, root, TO_REFRESH, "")
     return manifest(spark, root, TABLE_NAMES)
 
 
@@ -157,9 +165,7 @@ def load_missing_periods(spark: SparkSession, delivery: DataFrame, root: str) ->
     rebuilt. Loading the same delivery again finds no new dates and changes
     nothing.
     """
-    if marked(spark, root, TO_REFRESH):
-        log.info("finishing a load that was stopped")
-        _refresh_all(spark, root)
+    _finish_stopped(spark, root)
     fact = read_stored(spark, root, "fact_events")
     loaded_dates = fact.select("event_date").distinct()
     new_rows = model.fact_events(delivery).join(F.broadcast(loaded_dates), "event_date", "left_anti")
@@ -169,6 +175,12 @@ def load_missing_periods(spark: SparkSession, delivery: DataFrame, root: str) ->
         return read_stored(spark, root, "fact_events").select(*FACT_COLUMNS)
     mark(spark, root, TO_REFRESH, "started")
     write_table(new_rows, root, "fact_events", "event_date", only_present_partitions=True)
+    _refresh_touched(spark, root, new_rows)
+    return read_stored(spark, root, "fact_events").select(*FACT_COLUMNS)
+
+
+def _refresh_touched(spark: SparkSession, root: str, new_rows: DataFrame) -> None:
+    """Recompute the sessions and pairs that events new in the fact touch, then dimensions and rollups."""
     fact = read_stored(spark, root, "fact_events")
     touched = new_rows.select("user_session").distinct()
     sessions = read_stored(spark, root, "session_summary")
@@ -197,7 +209,62 @@ def load_missing_periods(spark: SparkSession, delivery: DataFrame, root: str) ->
 
     _refresh_rollups(spark, root)
     mark(spark, root, TO_REFRESH, "")
-    return read_stored(spark, root, "fact_events").select(*FACT_COLUMNS)
+
+
+def merge_late_events(spark: SparkSession, delivery: DataFrame, root: str) -> DataFrame:
+    """Add every event of a later delivery that the fact lacks, on new and on already loaded dates.
+
+    Events are compared in all nine cleaned columns. Only date folders that gain events are rewritten, and only the
+    sessions and pairs these touch are recomputed; dimensions and rollups follow. The new state of the folders is
+    first written beside the tables: a merge that stops is finished from there by the next merge, load or build.
+    Merging a delivery again changes no table. Returns, per date of the delivery, whether the fact held events
+    of that date before, rows delivered, events added, rows skipped, and the fact's events now.
+    """
+    _finish_stopped(spark, root)
+    staged = f"{root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
+    arrived = delivery.select(F.to_date("event_time").alias("event_date"))
+    held = _on_dates_of(read_stored(spark, root, "fact_events"), arrived)
+    write_table(model.fact_events(delivery).select(*FACT_COLUMNS).subtract(held), staged, "added")
+    added = read_stored(spark, staged, "added")
+    counts = None
+    for name, rows in {"delivered_rows": arrived, "held": held, "added_events": added}.items():
+        one = rows.groupBy("event_date").agg(*[F.count("*").alias(n) if n == name else F.lit(0).cast("long").alias(n) for n in ("delivered_rows", "held", "added_events")])
+        counts = one if counts is None else counts.unionByName(one)
+    dates = counts.groupBy("event_date").agg(*[F.sum(n).alias(n) for n in ("delivered_rows", "held", "added_events")])
+    write_table(dates.where("delivered_rows > 0").select(
+        "event_date", (F.col("held") > 0).alias("was_loaded"), "delivered_rows", "added_events",
+        (F.col("delivered_rows") - F.col("added_events")).alias("skipped_rows"), (F.col("held") + F.col("added_events")).alias("fact_events")), staged, "report")
+    if added.isEmpty():
+        log.info("the fact already holds every event of the delivery")
+    else:
+        write_table(_on_dates_of(held, added).unionByName(added), staged, "fact_events", "event_date")
+        mark(spark, root, TO_MERGE, staged)
+        _finish_merge(spark, root)
+        _refresh_touched(spark, root, added)
+    return read_stored(spark, staged, "report")
+
+
+def _on_dates_of(fact: DataFrame, events: DataFrame) -> DataFrame:
+    """Events of the fact on the dates of others, no date included. There are as many dates as the calendar has."""
+    dates = [r[0] for r in events.select("event_date").distinct().collect()]
+    on_one = F.col("event_date").isin([d for d in dates if d])
+    return fact.where(on_one | F.col("event_date").isNull() if None in dates else on_one).select(*FACT_COLUMNS)
+
+
+def _finish_merge(spark: SparkSession, root: str) -> None:
+    """Put the date folders that a merge has prepared in the fact's place; doing so twice changes nothing."""
+    staged = marked(spark, root, TO_MERGE)
+    if staged:
+        mark(spark, root, TO_REFRESH, "started")
+        write_table(read_stored(spark, staged, "fact_events"), root, "fact_events", "event_date", only_present_partitions=True)
+        mark(spark, root, TO_MERGE, "")
+
+
+def _finish_stopped(spark: SparkSession, root: str) -> None:
+    _finish_merge(spark, root)
+    if marked(spark, root, TO_REFRESH):
+        log.info("finishing a load that was stopped")
+        _refresh_all(spark, root)
 
 
 def _refresh_all(spark: SparkSession, root: str) -> None:
@@ -351,12 +418,12 @@ def profile_raw_events(spark: SparkSession, raw: DataFrame, report_root: str) ->
 
     def from_breakdown():
         breakdown = event_type_breakdown(raw).checkpoint()
-        write_table(breakdown.coalesce(1), report_root, "event_type_breakdown")
+        write_table(breakdown.repartition(1), report_root, "event_type_breakdown")
         for name in FROM_BREAKDOWN:
-            write_table(checks[name](breakdown).coalesce(1), report_root, name)
+            write_table(checks[name](breakdown).repartition(1), report_root, name)
 
     shared = set(FROM_TOTALS) | set(FROM_BREAKDOWN) | {"event_type_breakdown"}
-    own_scan = [lambda n=name, c=check: write_table(c(raw).coalesce(1), report_root, n)
+    own_scan = [lambda n=name, c=check: write_table(c(raw).repartition(1), report_root, n)
                 for name, check in checks.items() if name not in shared]
     run_concurrently([from_totals, from_breakdown] + own_scan, max_workers=6)
     rows = manifest(spark, report_root, list(checks))
@@ -378,10 +445,17 @@ def load_missing_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "incremental")
     build_all_tables(spark, union_event_files(spark, {"shop_events": paths["shop_events"]}), root)
     backfill = union_event_files(spark, {"event_backfill": paths["event_backfill"]})
-    load_missing_periods(spark, backfill, root)
     return load_missing_periods(spark, backfill, root)
 
 
+def merge_late_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from the main delivery, merge the backfill event by event, and report what each date gained."""
+    paths = delivery_paths(data_dir)
+    root = work_dir(spark, "merged")
+    build_all_tables(spark, union_event_files(spark, {"shop_events": paths["shop_events"]}), root)
+    return merge_late_events(spark, union_event_files(spark, {"event_backfill": paths["event_backfill"]}), root)
+
+
 def reconcile_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-count reconciliation of a build from both deliveries."""
     return reconcile_row_counts(EventTables.from_folder(spark, data_dir, READ_SEVERAL_TIMES))

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import (catalog, funnel, insights, model, pricing, products, quality, questions,
-                                 trends, users)
+from cartwheel.operators import (catalog, changes, funnel, insights, journeys, model, pricing, products, quality,
+                                 questions, trends, users)
 from cartwheel.plans import builds
 from cartwheel.plans.tables import BASE_COLUMNS, EventTables, input_table
 from cartwheel.session import work_dir
@@ -410,3 +410,33 @@ def answer_questions(spark, data_dir):
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "BASE_COLUMNS", "DataFrame", "SparkSession", "EventTables", "annotations", "catalog", "funnel", "input_table", "insights",
     "model", "pricing", "builds", "work_dir", "products", "quality", "questions", "read_event_log", "trends", "users")]
+
+
+# --- journeys and changes ---------------------------------------------------
+
+def cart_outcomes(spark, data_dir):
+    """Whether each user bought each product they had carted, in the same session, later or never."""
+    columns = ["event_time", "event_date", "event_type", "product_id", "category_id", "category_code", "brand", "price", "user_id", "user_session"]
+    tables = _shared(spark, data_dir, columns)
+    return journeys.cart_outcomes(tables.fact, tables.dim_product)
+
+
+def products_bought_together(spark, data_dir):
+    """Products bought in the same session, and how much more often than chance would have it."""
+    return journeys.products_bought_together(_t(spark, data_dir).fact)
+
+
+def session_split_reconciliation(spark, data_dir):
+    """The extra session and pair rows of a build in monthly or daily chunks."""
+    return journeys.session_splits(_t(spark, data_dir).fact)
+
+
+def product_price_history(spark, data_dir):
+    """Each product's price periods with their traffic, purchases and revenue."""
+    return changes.product_price_history(_t(spark, data_dir).fact)
+
+
+def conversion_change_breakdown(spark, data_dir):
+    """What moved the latest full week's conversion: traffic or rates, by category, price band and user type."""
+    columns = ["event_date", "event_type", "category_code", "price_band", "user_id"]
+    return changes.conversion_change_breakdown(_shared(spark, data_dir, columns).fact)

@@ -140,3 +140,70 @@ def test_stopped_rebuild_leaves_no_stale_tables(spark, monkeypatch):
     builds.build_all_tables(spark, larger, root)
     _same_as_fresh(spark, root)
     assert EventTables.from_built(spark, root).table("dim_product").count() == 2
+
+
+def _stop_at(monkeypatch, name_to_stop):
+    """Writes of this table fail from now on; returns what undoes it."""
+    write = builds.write_table
+
+    def stopping(df, root, name, *args, **kwargs):
+        if name == name_to_stop and "/merge-" not in root:
+            raise RuntimeError("stopped")
+        write(df, root, name, *args, **kwargs)
+
+    monkeypatch.setattr(builds, "write_table", stopping)
+    return lambda: monkeypatch.setattr(builds, "write_table", write)
+
+
+def test_build_after_a_stopped_load_leaves_no_stale_tables(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="cartwheel-load-")
+    first = raw_frame(spark, [event("s", 1, "view")])
+    builds.build_all_tables(spark, first, root)
+    undo = _stop_at(monkeypatch, "session_summary")
+    with pytest.raises(RuntimeError):
+        builds.load_missing_periods(spark, raw_frame(spark, [event("t", 1, "purchase", base=_day(1))]), root)
+    undo()
+    assert dict(_rows(builds.build_all_tables(spark, first, root)))["session_summary"] == 2
+    _same_as_fresh(spark, root)
+
+
+def test_merge_equals_a_build_over_both_deliveries(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    paths = delivery_paths(d)
+    root = tempfile.mkdtemp(prefix="cartwheel-merge-")
+    main = union_event_files(spark, {"shop_events": paths["shop_events"]})
+    backfill = union_event_files(spark, {"event_backfill": paths["event_backfill"]})
+    builds.build_all_tables(spark, main, root)
+    before = dict(_rows(model.fact_events(main).groupBy("event_date").count()))
+    report = {r.event_date: r for r in builds.merge_late_events(spark, backfill, root).collect()}
+
+    def check():
+        merged, both = EventTables.from_built(spark, root), EventTables.from_folder(spark, d)
+        for name in TABLE_NAMES:
+            expected = both.table(name)
+            assert _rows(merged.table(name).select(*expected.columns)) == _rows(expected), name
+
+    check()
+    after = dict(_rows(EventTables.from_built(spark, root).fact.groupBy("event_date").count()))
+    delivered = dict(_rows(backfill.groupBy(F.to_date("event_time")).count()))
+    assert {day: (r.was_loaded, r.delivered_rows, r.added_events, r.skipped_rows, r.fact_events) for day, r in report.items()} == {
+        day: (day in before, n, after[day] - before.get(day, 0), n - after[day] + before.get(day, 0), after[day]) for day, n in delivered.items()}
+    assert sum(r.was_loaded and r.added_events > 0 for r in report.values()) > 10
+    assert all(r.added_events == 0 for r in builds.merge_late_events(spark, backfill, root).collect())
+    check()
+
+
+@pytest.mark.parametrize("stop_at, then", [("fact_events", "merge"), ("fact_events", "build"), ("session_product_funnel", "merge"), ("agg_user_metrics", "load")])
+def test_stopped_merge_is_finished(spark, monkeypatch, stop_at, then):
+    root = tempfile.mkdtemp(prefix="cartwheel-merge-")
+    main = raw_frame(spark, [event("s", 1, "view"), event("s", 2, "view", 1), event("t", 1, "view", user=2, base=_day(1))])
+    late = raw_frame(spark, [event("s", 1, "view"), event("s", 1, "purchase", 2), event("s", 1, "purchase", 2, brand=None), event("t", 3, "view", base=_day(1))])
+    builds.build_all_tables(spark, main, root)
+    undo = _stop_at(monkeypatch, stop_at)
+    with pytest.raises(RuntimeError):
+        builds.merge_late_events(spark, late, root)
+    undo()
+    {"merge": lambda: builds.merge_late_events(spark, late, root), "build": lambda: builds.build_all_tables(spark, main, root),
+     "load": lambda: builds.load_missing_periods(spark, late, root)}[then]()
+    assert EventTables.from_built(spark, root).fact.count() == 6
+    _same_as_fresh(spark, root)
