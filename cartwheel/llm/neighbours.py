@@ -92,7 +92,8 @@ def nearest(embeddings: DataFrame, count: int = 5, query_every: int = 50, probe_
 
     Columns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. Repeated rows
     count once. Rows without a usable vector take no part, and without any the result is empty.
-    A query probes ``probe_share`` of the lists (eight at least), which sets the recall.
+    A query probes ``probe_share`` of the lists (eight at least), which sets the recall, and more where these hold
+    too few rows.
     """
     spark = embeddings.sparkSession
     schema = "query_id long, vec_id long, score double"
@@ -111,19 +112,27 @@ def nearest(embeddings: DataFrame, count: int = 5, query_every: int = 50, probe_
     def matrix(column: pa.Array) -> np.ndarray:
         return np.asarray(column.flatten()).reshape(len(column), -1)
 
-    def assign(queries: bool):
+    def assign(held: np.ndarray | None):
+        """The closest list for rows; for queries, with the rows ``held`` by each list, all lists to probe."""
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
             vectors = matrix(batch.column(1))
             close = unit(vectors) @ turn @ centres.T
-            own = np.argpartition(-close, probes - 1, 1)[:, :probes] if queries else close.argmax(1)[:, None]
-            row = np.repeat(np.arange(len(vectors)), own.shape[1])
-            return pa.RecordBatch.from_arrays([pa.array(own.ravel(), pa.int32()), batch.column(0).take(pa.array(row)),
+            if held is None:
+                row, own = np.arange(len(vectors)), close.argmax(1)
+            else:
+                order = np.argsort(-close, 1)
+                enough = (np.cumsum(held[order], 1) <= count).sum(1) + 1      # lists that hold a query's own row and ``count`` more
+                row, at = np.nonzero(np.arange(lists) < np.maximum(enough, probes)[:, None])
+                own = order[row, at]
+            return pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), batch.column(0).take(pa.array(row)),
                                                pa.array([vectors[i].tobytes() for i in row], pa.binary())], ["list", "vec_id", "vector"])
         return run
 
-    def blocks(df: DataFrame, queries: bool) -> DataFrame:
+    def place(df: DataFrame, held: np.ndarray | None = None) -> DataFrame:
+        return stored(map_batches(df, assign(held), "list int, vec_id long, vector binary"), "vectors")
+
+    def blocks(placed: DataFrame) -> DataFrame:
         """Rows of one list, gathered into blocks of about ``BLOCK_ROWS``; long lists are dealt out by a hash of the id."""
-        placed = stored(map_batches(df, assign(queries), "list int, vec_id long, vector binary"), "vectors")
         sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts")).withColumnRenamed("list", "of")
 
         def gather(table: pa.Table) -> pa.Table:
@@ -152,9 +161,12 @@ def nearest(embeddings: DataFrame, count: int = 5, query_every: int = 50, probe_
                                                  if out else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())],
                                                  ["query_id", "vec_id", "score"])
 
-    queries = blocks(rows.where(F.col("vec_id") % query_every == 0), True).select(
+    placed, held = place(rows), np.zeros(lists, np.int64)
+    for row in placed.groupBy("list").agg(F.count_distinct("vec_id").alias("n")).collect():      # one row per list
+        held[row["list"]] = row["n"]
+    queries = blocks(place(rows.where(F.col("vec_id") % query_every == 0), held)).select(
         F.col("list").alias("of"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    found = (blocks(rows, False).join(queries, F.col("list") == F.col("of"))
+    found = (blocks(placed).join(queries, F.col("list") == F.col("of"))
              .select("ids", "vectors", "query_ids", "queries").mapInArrow(search, schema))
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -119,8 +119,20 @@ def _after(prefix: str, alphabets: tuple[str, ...]) -> Callable:
 
 
 def _email(value: Column, key: str) -> Column:
+    """E-mail names: permute them in lower case, so that a name keeps its pseudonym however it is written."""
     name = F.substring_index(value, "@", 1)
-    return F.concat(permute_text(name, key, (DIGITS, LOWER, UPPER)), F.substr(value, F.length(name) + 1, F.length(value)))
+    new = F.split(permute_text(F.lower(name), key, (DIGITS, LOWER)), "(?!^)")
+    cased = F.zip_with(new, F.split(name, "(?!^)"), lambda n, old: F.when(old.between("A", "Z"), F.upper(n)).otherwise(n))
+    return F.concat(F.array_join(cased, ""), F.substr(value, F.length(name) + 1, F.length(value)))
+
+
+def _phone(value: Column, key: str) -> Column:
+    """Phone numbers: permute the ten digits, whatever stands between them, and put them back into the same layout."""
+    layout = r"^((?:\+1)?\D*)(\d{3})(\D*)(\d{3})(\D*)(\d{4})$"
+    part = lambda i: F.regexp_extract(value, layout, i)
+    new = permute_text(F.concat(part(2), part(4), part(6)), key, (DIGITS,))
+    digits = lambda start, n: F.substr(new, F.lit(start), F.lit(n))
+    return F.concat(part(1), digits(1, 3), part(3), digits(4, 3), part(5), digits(7, 4))
 
 
 # Kind: (pattern, pseudonym). Patterns are tried in this order at each place of a text.
@@ -131,7 +143,7 @@ KINDS: dict[str, tuple[str, Callable]] = {
     "hex_token": (r"(?<=[\"'=])[0-9a-f]{32,64}(?=[\"']|\b)", _after("", (HEX,))),
     "upper_hex_token": (r"(?<=[\"'=])[0-9A-F]{32,64}(?=[\"']|\b)", _after("", (HEX.upper(),))),
     "date": (r"(?<![\d-])(?:1[89]|2[01])\d\d-[01]\d-[0-3]\d(?![\d-])", _date),
-    "phone": (r"(?<![\d+])\+1 ?\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d+(-])\(?[2-9]\d\d\)?[ -]\d{3}-\d{4}(?![\d-])", _after(r"\+1|", (DIGITS,))),
+    "phone": (r"(?<![\d+])\+1 ?\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d+(-])\(?[2-9]\d\d\)?[ -]\d{3}-\d{4}(?![\d-])", _phone),
     "address": (r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)", _address),
     "card": (r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])", _card),
 }

@@ -43,3 +43,12 @@ def test_few_or_no_vectors(spark):
     assert [(r["query_id"], r["rank"], r["vec_id"]) for r in neighbours.nearest(df).collect()] == [(0, 1, 7), (0, 2, 1)]
     assert neighbours.nearest(df.limit(0)).count() == 0
     assert neighbours.nearest(df.where("vec_id = 0")).count() == 0
+
+
+def test_a_query_far_from_a_common_vector_still_gets_five(spark):
+    rng = np.random.default_rng(4)
+    common = [1.0] + [0.0] * 7
+    far = [(i, [-1.0] + [float(x) for x in 0.01 * rng.standard_normal(7)]) for i in (0, 50)]
+    df = spark.createDataFrame(far + [(i, common) for i in range(1001, 2999)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(df, probe_share=0.0).where("query_id in (0, 50)").collect()
+    assert sorted((r["query_id"], r["rank"]) for r in found) == [(q, k) for q in (0, 50) for k in range(1, 6)]
