@@ -85,8 +85,8 @@ def money_sum(price: str | Column, default_zero: bool = True) -> Column:
 
 
 def money_avg(price: str | Column) -> Column:
-    """Mean of the non-null prices from an exact sum; NULL if there are none."""
-    return F.try_divide(F.sum(money(price)).cast("double"), F.count(_col(price)).cast("double"))
+    """Mean of the prices that are money, from an exact sum; NULL if there are none."""
+    return F.try_divide(F.sum(money(price)).cast("double"), F.count(money(price)).cast("double"))
 
 
 def round_half_up(x: str | Column, digits: int) -> Column:

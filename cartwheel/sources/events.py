@@ -49,13 +49,20 @@ def parse_event_time(text: str | Column) -> Column:
             .otherwise(F.to_timestamp_ntz(col, F.lit(EVENT_TIME_FORMAT))))
 
 
+# Fields in double quotes may hold commas, line breaks, backslashes, and quotes written twice.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def _csv_files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files under a path, grouped by their header line; only first lines reach the driver."""
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    headers = lines.where((F.col("start") == 0) & F.col("value").contains("event_time") & F.col("value").contains("user_session")).distinct()
+    """The CSV files under a path, grouped by their first line; only first lines reach the driver."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("line"))
+    first = F.min_by("value", "line").alias("header")
     groups: dict[tuple[str, ...], list[str]] = {}
-    for row in headers.collect():
-        names = tuple(name.strip().strip('"').lstrip("\ufeff") for name in row["value"].split(","))
+    for row in lines.where("start = 0").groupBy("file").agg(first).collect():
+        names = tuple(name.strip().strip('"').lstrip("\ufeff").strip('"') for name in row["header"].split(","))
+        if "event_time" not in names or "user_session" not in names:
+            raise ValueError(f"{row['file']} doesn't start with a line that names the event columns")
         groups.setdefault(names, []).append(row["file"])
     return groups
 
@@ -64,8 +71,9 @@ def read_delivery(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """Read one delivery with the declared schema; columns are matched by name.
 
     Parquet matches names itself. CSV files are grouped by header line, and each group is read with a
-    schema in its own column order, so a folder may mix files of different layouts. Files without a
-    header line that names the event columns hold no events.
+    schema in its own column order, so a folder may mix files of different layouts. A file whose first
+    line doesn't name the event columns is an error. Empty text comes back as NULL, as CSV files don't tell
+    the two apart; all other text is unchanged.
     """
     if fmt == "parquet":
         return spark.read.schema(DELIVERY_SCHEMA).parquet(path).select(*RAW_COLUMNS)
@@ -75,8 +83,9 @@ def read_delivery(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     out = spark.createDataFrame([], DELIVERY_SCHEMA).select(*RAW_COLUMNS)
     for names, files in sorted(_csv_files_by_header(spark, path).items()):
         schema = T.StructType([by_name.get(n, T.StructField(n, T.StringType())) for n in names])
-        part = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(files)
-        out = out.unionByName(part.select(*(F.col(c) if c in names else F.lit(None).cast(by_name[c].dataType).alias(c) for c in RAW_COLUMNS)))
+        part = spark.read.schema(schema).options(**CSV_OPTIONS).csv(files)
+        value = lambda c: F.nullif(F.col(c), F.lit("")) if by_name[c].dataType == T.StringType() else F.col(c)
+        out = out.unionByName(part.select(*((value(c) if c in names else F.lit(None).cast(by_name[c].dataType)).alias(c) for c in RAW_COLUMNS)))
     return out
 
 

@@ -4,7 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
-from cartwheel.sources.events import RAW_COLUMNS, union_event_files
+import pytest
+
+from cartwheel.sources.events import CSV_OPTIONS, DELIVERY_SCHEMA, RAW_COLUMNS, read_delivery, union_event_files
 
 
 def _write_csv(path, header, rows):
@@ -44,3 +46,22 @@ def test_parquet_deliveries_keep_every_row(spark, sf001):
     assert df.count() == n_main + n_back
     assert df.columns == RAW_COLUMNS + ["source"]
     assert dict(df.dtypes)["event_time"] == "timestamp_ntz"
+
+
+def test_csv_text_survives_a_round_trip(spark):
+    folder = tempfile.mkdtemp(prefix="cartwheel-csv-")
+    # made-up texts that CSV readers often change
+    texts = [' a ', 'a,b', 'say "hi"', '"', 'back\\slash\\', '\\"', 'two\nlines', 'two\r\nlines', "event_time,user_session", "Ünï 漢字", "\t", "NULL", "", None]
+    rows = [("2026-03-01 10:00:00 UTC", "view", i, 2**62 + i, t, t, 0.1 + i, i, f"s{i}") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, DELIVERY_SCHEMA)
+    df.write.options(**CSV_OPTIONS).mode("append").csv(folder)
+    df.select(*reversed(RAW_COLUMNS)).write.options(**CSV_OPTIONS).mode("append").csv(folder)
+    expected = [(*r[:4], r[4] or None, r[5] or None, *r[6:]) for r in rows]
+    assert sorted(map(tuple, read_delivery(spark, folder, "csv").collect()), key=str) == sorted(expected * 2, key=str)
+
+
+def test_csv_file_without_a_header_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="cartwheel-csv-")
+    _write_csv(os.path.join(folder, "headless.csv"), ["2026-03-01 10:00:00 UTC", "view", "1", "2", "", "", "1.0", "3", "s"], [])
+    with pytest.raises(ValueError, match="headless.csv"):
+        read_delivery(spark, folder, "csv")
