@@ -147,3 +147,10 @@ def test_money_keeps_small_prices_and_leaves_out_absurd_ones(spark):
     prices = (0.00004, 12.5, float("inf"), 1e36)
     rows = [event("s", 1, "purchase", i, price=p) for i, p in enumerate(prices)]
     assert EventTables(raw_frame(spark, rows)).daily.first()["revenue"] == 12.50004
+
+
+def test_means_leave_absurd_prices_out_of_their_divisor_too(spark):
+    from cartwheel.plans.tables import EventTables
+    from tests.events import event, raw_frame
+    rows = [event("s", 1, "view", i, price=p) for i, p in enumerate((10.0, 20.0, 1e16, None))]
+    assert EventTables(raw_frame(spark, rows)).dim_product.first()["avg_price"] == 15.0
