@@ -14,8 +14,10 @@ gathers all copies of anything in one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
@@ -28,6 +30,8 @@ from cartwheel.llm.records import changes, compare_sorted, ordered, signed
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _CHUNK = 1 << 16          # symbols hashed at once, so that they stay in the processor's cache
+_SHORT_WORD = 32          # bytes; the sums of different longer words can be equal modulo 2**64
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _SMALL_GROUP = 8          # windows looked at together after those around an anchor
 NO_ID = 2**63 - 1        # documents without an id come last
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -70,12 +74,36 @@ class Symbols:
 
 
 def word_symbols(text: bytes) -> np.ndarray:
-    """Hash of every word of a text, words being separated by ASCII white space."""
+    """Hash of every word of a text, words being separated by ASCII white space.
+
+    Long texts are read in pieces cut between words, so they take little more memory than their hashes.
+    """
+    found, start = [np.zeros(0, np.uint64)], 0
+    while start < len(text):
+        space = _SPACE.search(text, start + _CHUNK)
+        end = space.start() if space else len(text)
+        found.append(_hash_words(text[start:end]))
+        start = end
+    return np.concatenate(found)
+
+
+def _hash_words(text: bytes) -> np.ndarray:
     data = np.frombuffer(text, np.uint8)
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
     edge = np.diff(inside)
-    return Symbols(BYTE_SYMBOLS[data]).hashes(np.flatnonzero(edge == 1), np.flatnonzero(edge == -1))
+    start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    size = end - start
+    short = size <= _SHORT_WORD
+    if short.all():
+        return Symbols(BYTE_SYMBOLS[data]).hashes(start, end)
+    found = np.zeros(len(size), np.uint64)
+    for i in np.flatnonzero(~short).tolist():
+        found[i] = int.from_bytes(blake2b(text[start[i]:end[i]], digest_size=8).digest(), "little")
+        inside[start[i] + 1:end[i] + 1] = 0
+    stop = np.cumsum(size[short])
+    found[short] = Symbols(BYTE_SYMBOLS[data[inside[1:-1] > 0]]).hashes(stop - size[short], stop)
+    return found
 
 
 def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:

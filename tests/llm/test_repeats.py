@@ -115,3 +115,18 @@ def test_multikey_order_sorts_by_all_columns():
 def test_word_symbols_follow_white_space():
     words = repeats.word_symbols(b" ab\tc\x0b\x0cab\r\n\xc2\x85 ")
     assert len(words) == 4 and words[0] == words[2] and len(set(words.tolist())) == 3
+
+
+def test_different_long_words_have_different_hashes():
+    """Words in which two letters alternate so that all their differences cancel out in sums modulo a power of two."""
+    letters = ["ab"[i.bit_count() % 2] for i in range(1024)]
+    one, other = "".join(letters), "".join("ba"["ab".index(c)] for c in letters)
+    words = repeats.word_symbols(f"x {one} {other} x {one}\n".encode()).tolist()
+    assert len(set(words)) == 3 and words[0] == words[3] and words[1] == words[4]
+
+
+def test_words_of_a_long_text_are_those_of_its_pieces():
+    words = [b"w%d" % (i % 999) if i % 50 else b"long" * (i % 31) for i in range(60_000)]
+    single = {w: repeats.word_symbols(w) for w in set(words)}
+    assert (repeats.word_symbols(b" \n".join(words)) == np.concatenate([single[w] for w in words])).all()
+    assert len(repeats.word_symbols(b"y" * 200_000 + b" z")) == 2

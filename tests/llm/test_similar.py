@@ -61,6 +61,13 @@ def test_odd_rows(spark):
     assert similar.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_different_long_words_are_not_linked(spark):
+    letters = ["ab"[i.bit_count() % 2] for i in range(1024)]
+    one = "".join(letters)
+    rows = similar.similar_documents(documents(spark, [one, one.translate({97: "b", 98: "a"}), one])).collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 0), (1, 1, 1), (2, 1, 0)]
+
+
 def test_one_document_of_each_group_stays(spark):
     rng = random.Random(4)
     text, other = prose(rng, 60), prose(rng, 60)
