@@ -62,8 +62,8 @@ FIXED_ANSWERS = [
      "No question was given."),
     ("unsupported", "That needs data the event log does not hold, such as demographics, devices, channels, "
                     "discounts, quantities or shipping.", "Only views, carts and purchases are recorded."),
-    ("no_match", "Try asking about funnel drop-off, cart abandonment, underperforming products, weekly change, "
-                 "prices, brands or categories.", "The question matched no known topic."),
+    ("no_match", "No report fits this question. There are reports on where sessions end, on carts, on busy products that "
+                 "sell little, and on weeks, prices, brands and categories.", "The question matched no known topic."),
 ]
 
 
@@ -127,11 +127,11 @@ def answers(tables) -> DataFrame:
         c("b.overall_conversion_pct"), c("w.overall_conversion_pct")))
     brand = catalog.brand_performance(tables.brands, min_views=500, top_n=30).limit(1)
     parts.append(_answer(brand, "brand_performance", F.format_string(
-        "Top brand by revenue: %s, %.2f.", c("brand"), c("revenue")), "Brands with at least 500 views.", "brand_performance",
+        "%s earns more than any other brand: %.2f.", c("brand"), c("revenue")), "Brands with at least 500 views.", "brand_performance",
         c("brand"), c("revenue")))
     cat = catalog.category_funnel(tables.categories, min_views=500).orderBy(c("revenue").desc(), c("category_code")).limit(1)
     parts.append(_answer(cat, "category_performance", F.format_string(
-        "Top category by revenue: %s, %.2f.", c("category_code"), c("revenue")), "Categories with at least 500 views.",
+        "The category that earns most is %s, with %.2f.", c("category_code"), c("revenue")), "Categories with at least 500 views.",
         "category_funnel", c("category_code"), c("revenue")))
     found = parts[0]
     for part in parts[1:]:
@@ -151,3 +151,49 @@ def answer_questions(questions: DataFrame, tables) -> DataFrame:
                               intent_of(normalized_question("question")).alias("intent"))
     return routed.join(F.broadcast(answers(tables)), "intent", "left").select(
         "question_id", "intent", "headline", "caveat", "answered_by")
+
+
+# The figures behind the answers: intent and name of each fact.
+EVIDENCE = [
+    ("funnel_dropoff", "worst_stage"), ("cart_abandonment", "overall"), ("cart_abandonment", "worst_category"),
+    ("high_traffic_low_conversion", "widest_gap"), ("high_traffic_low_conversion", "flagged_products"),
+    ("products_to_investigate", "first_product"), ("wow_change", "revenue"), ("wow_change", "top_mover"),
+    ("price_conversion", "best_band"), ("price_conversion", "worst_band"), ("brand_performance", "top_brand"),
+    ("category_performance", "top_category"),
+]
+
+
+def _facts(report: DataFrame, *facts: tuple[str, str | None, str]) -> DataFrame:
+    """Facts (name, subject column, value column) read from a report of one row."""
+    return report.select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("of_fact"), (F.col(subject) if subject else F.lit(None)).cast("string").alias("subject"),
+                 F.col(value).cast("double").alias("value")) for name, subject, value in facts))))
+
+
+def answer_evidence(tables) -> DataFrame:
+    """The figures behind every intent's answer; ``has_data`` is false where the events are too few for one.
+
+    Always one row per fact of ``EVIDENCE``. Subject and value are NULL if the report has no row.
+    """
+    flagged = products.high_traffic_low_conversion(tables.products, top_n=None).agg(
+        F.count("*").alias("n"), F.min(F.struct((-F.col("viewing_sessions")).alias("busiest"), "product_id", "overall_conversion_rate")).alias("first"))
+    bands = insights.price_band_extremes(tables.bands)
+    parts = [
+        _facts(funnel.worst_funnel_stage(tables.sessions), ("worst_stage", "stage", "drop_off_pct")),
+        _facts(funnel.cart_abandonment(tables.pairs), ("overall", None, "abandonment_pct")),
+        _facts(funnel.abandonment_by_category(tables.pairs, top_n=1), ("worst_category", "category", "abandonment_pct")),
+        _facts(catalog.traffic_revenue_gap(tables.categories, top_n=1), ("widest_gap", "category_code", "gap_pct")),
+        _facts(flagged, ("flagged_products", None, "n"), ("first_product", "first.product_id", "first.overall_conversion_rate")),
+        _facts(insights.latest_week_change(tables.daily, tables.fact), ("revenue", "week_start", "revenue_wow_change_pct"),
+               ("top_mover", "top_mover_category", "top_mover_change")),
+        _facts(bands.where("extreme = 'best'"), ("best_band", "price_band", "overall_conversion_pct")),
+        _facts(bands.where("extreme = 'worst'"), ("worst_band", "price_band", "overall_conversion_pct")),
+        _facts(catalog.brand_performance(tables.brands, min_views=500, top_n=1), ("top_brand", "brand", "revenue")),
+        _facts(catalog.top_categories_by(tables.categories, "revenue", n=1), ("top_category", "category_code", "revenue")),
+    ]
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    facts = tables.fact.sparkSession.createDataFrame(EVIDENCE, "intent string, fact string")
+    return facts.join(found, F.col("fact") == F.col("of_fact"), "left").select(
+        "intent", "fact", "subject", "value", F.col("value").isNotNull().alias("has_data"))

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import (catalog, changes, funnel, insights, journeys, model, pricing, products, quality,
-                                 questions, trends, users)
-from cartwheel.plans import builds
+                                 questions, trends, users, visits)
+from cartwheel.plans import builds, receiving
 from cartwheel.plans.tables import BASE_COLUMNS, EventTables, input_table
 from cartwheel.session import work_dir
-from cartwheel.sources.events import read_event_log
+from cartwheel.sources.events import delivery_paths, read_event_log
 
 
 def _t(spark: SparkSession, data_dir: str) -> EventTables:
@@ -407,9 +407,19 @@ def answer_questions(spark, data_dir):
     return questions.answer_questions(input_table(spark, data_dir, "analyst_questions"), _shared_pairs(spark, data_dir))
 
 
+def answer_evidence(spark, data_dir):
+    """The figures behind every answer, and whether there is enough data for them."""
+    return questions.answer_evidence(_shared_pairs(spark, data_dir))
+
+
+def receive_deliveries(spark, data_dir):
+    """Screen both deliveries into a fresh folder: rows accepted, repeated and set aside per source and date."""
+    return receiving.receive_deliveries(spark, delivery_paths(data_dir), work_dir(spark, "received"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "BASE_COLUMNS", "DataFrame", "SparkSession", "EventTables", "annotations", "catalog", "funnel", "input_table", "insights",
-    "model", "pricing", "builds", "work_dir", "products", "quality", "questions", "read_event_log", "trends", "users")]
+    "model", "pricing", "builds", "work_dir", "products", "quality", "questions", "read_event_log", "delivery_paths", "receiving", "trends", "users", "visits")]
 
 
 # --- journeys and changes ---------------------------------------------------
@@ -421,6 +431,12 @@ def cart_outcomes(spark, data_dir):
     return journeys.cart_outcomes(tables.fact, tables.dim_product)
 
 
+def infer_visits(spark, data_dir):
+    """Visits rebuilt from the gaps in each user's activity, compared with the supplied sessions."""
+    columns = ["event_time", "event_date", "event_type", "price", "user_id", "user_session"]
+    return visits.infer_visits(_shared(spark, data_dir, columns).fact)
+
+
 def products_bought_together(spark, data_dir):
     """Products bought in the same session, and how much more often than chance would have it."""
     return journeys.products_bought_together(_t(spark, data_dir).fact)
