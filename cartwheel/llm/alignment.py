@@ -32,7 +32,7 @@ _MEMORY_BYTES = 160 << 20      # what the remembered stretches of a Python worke
 _ENTRY_BYTES = 300             # what Python needs for one besides its contents
 _PAIRS_AT_ONCE = 8_000_000     # links whose ids a task counts before it passes the counts on
 
-_MARKS, _LETTERS = r"!-/:-@\[-^`{-~", "A-Za-z0-9\u00C0-\u00FF"
+_MARKS, _LETTERS = r"!-/:-@\[-^`{-~", "A-Za-z0-9\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF"
 # A word, marks, or else whatever reaches up to the next place where both tokenizers always cut.
 _STRETCH = re.compile(rf" ?[{_LETTERS}]+(?=[ {_MARKS}])|[{_MARKS}]+(?= )|.+?(?:(?<=[{_LETTERS}])(?=[ {_MARKS}])|(?<=[{_MARKS}])(?= )|\Z)", re.DOTALL)
 _CROSSING = re.compile(rf"[{_LETTERS}][{_MARKS}]|[^\u2581]\u2581")     # pieces that would span such a place
@@ -47,6 +47,11 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def _follows_space(stretch: str) -> bool:
+    """Whether text follows the stretch's first space, so that b can put this space itself; it adds none to no text."""
+    return len(stretch) > 1 and stretch[0] == " "
+
+
 class Aligner:
     """Aligns texts between a byte-level BPE (a) and a sentencepiece model (b)."""
 
@@ -75,7 +80,7 @@ class Aligner:
         data = stretch.encode()
         if b"".join(parts_a) != data or b"".join(parts_b) != data:
             return None
-        if len(data) == len(stretch) and stretch[0] == " ":     # one byte a character: the reported offsets are exact
+        if len(data) == len(stretch) and _follows_space(stretch):  # one byte a character: the reported offsets are exact
             sizes_a = [end - start for start, end in encoding.offsets]
             sizes_b = [p.end - p.begin for p in pieces]
             sizes_b[0] += 1                                      # b has put the first space itself
@@ -89,8 +94,8 @@ class Aligner:
         new = [s for s in stretches if s not in found]
         if new:
             # b starts every text with a space; behind a line feed, which it spells as a byte, it adds nothing more
-            protos = self._b.encode([s[1:] if s[0] == " " else "\n" + s for s in new], return_type="proto", num_threads=1)
-            found.update((s, self._tokens(s, a, b.pieces if s[0] == " " else b.pieces[2:]))
+            protos = self._b.encode([s[1:] if _follows_space(s) else "\n" + s for s in new], return_type="proto", num_threads=1)
+            found.update((s, self._tokens(s, a, b.pieces if _follows_space(s) else b.pieces[2:]))
                          for s, a, b in zip(new, self._a.encode_batch(new, add_special_tokens=False), protos))
         return found
 

@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 # Invented texts whose spaces, marks, scripts and bytes the two tokenizers cut in different places.
 TEXTS = ["a  b", "a\n  b \n", "  lead", "x▁y", "a\x1c b", "<s> </s> <|endoftext|> <0x0A>", "tab\t\tx  ", "a  b", "a　　 b",
-         "it's  I'LL  ..  5,0", "٣٤ हिन्दी", "f(x)_{2}, ². no!!", "é́ ﬁ (café)."]
+         "it's  I'LL  ..  5,0", "٣٤ हिन्दी", "f(x)_{2}, ². no!!", "é́ ﬁ (café).", "ends in a space ", "a ", "!! ", " ", "8 ÷'ll", "3×-4 ×.5"]
 
 
 @pytest.fixture(scope="module")
