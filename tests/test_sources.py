@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.sources.events import CSV_OPTIONS, DELIVERY_SCHEMA, RAW_COLUMNS, read_delivery, union_event_files
 
@@ -65,3 +66,22 @@ def test_csv_file_without_a_header_is_an_error(spark):
     _write_csv(os.path.join(folder, "headless.csv"), ["2026-03-01 10:00:00 UTC", "view", "1", "2", "", "", "1.0", "3", "s"], [])
     with pytest.raises(ValueError, match="headless.csv"):
         read_delivery(spark, folder, "csv")
+
+
+def test_large_csv_files_are_read_in_parts_unless_a_field_holds_a_line_break(spark, tmp_path):
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session\n"
+    row = "2026-03-01 10:00:00 UTC,view,{},2,a.b,\"{}\",1.5,3,s\n"
+    for name, brand in (("plain", 'x, ""y""'), ("broken", "x\ny")):      # brands made up for the test
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "events.csv").write_text(header + "".join(row.format(i, brand) for i in range(3000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        parts = {}
+        for name, brand in (("plain", 'x, "y"'), ("broken", "x\ny")):
+            found = read_delivery(spark, str(tmp_path / name), "csv")
+            assert sorted((r["product_id"], r["brand"]) for r in found.collect()) == [(i, brand) for i in range(3000)]
+            parts[name] = found.where("product_id is not null").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts["plain"] > 3 and parts["broken"] == 1
