@@ -49,10 +49,10 @@ def _derive(name: str, stored: EventTables, raw: DataFrame | None) -> DataFrame:
     return EventTables(stored={n: df for n, df in stored._stored.items() if n != name}).table(name)
 
 
-def _write_observed(df: DataFrame, root: str, name: str, metrics: dict) -> dict:
+def _write_observed(df: DataFrame, root: str, name: str, metrics: dict, dealt: bool = False) -> dict:
     obs = Observation(name)
     observed = df.observe(obs, *[expr.alias(k) for k, expr in metrics.items()])
-    write_table(observed, root, name, "event_date" if name in DATE_PARTITIONED else None)
+    write_table(observed, root, name, "event_date" if name in DATE_PARTITIONED else None, dealt=dealt)
     return obs.get
 
 
@@ -126,8 +126,8 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
         if name == "fact_events":
             metrics["prices_left_out"] = F.count_if(F.col("price").isNotNull() & money("price").isNull())
             raw_obs = Observation("raw_rows")
-            df = model.fact_events(raw.observe(raw_obs, F.count(F.lit(1)).alias("raw_rows")))
-            got = _write_observed(df, root, name, metrics)
+            df = model.fact_events(raw.observe(raw_obs, F.count(F.lit(1)).alias("raw_rows")), by_date=True)
+            got = _write_observed(df, root, name, metrics, dealt=True)
             log.info("raw rows %s, deduplicated rows %s, prices too large to sum %s", raw_obs.get.get("raw_rows"), got.get("rows"),
                      got.get("prices_left_out"))
         elif name == "dim_product":
@@ -256,7 +256,7 @@ def _finish_merge(spark: SparkSession, root: str) -> None:
     staged = marked(spark, root, TO_MERGE)
     if staged:
         mark(spark, root, TO_REFRESH, "started")
-        write_table(read_stored(spark, staged, "fact_events"), root, "fact_events", "event_date", only_present_partitions=True)
+        write_table(read_stored(spark, staged, "fact_events"), root, "fact_events", "event_date", only_present_partitions=True, dealt=True)
         mark(spark, root, TO_MERGE, "")
 
 
@@ -302,8 +302,8 @@ def build_table(spark: SparkSession, tables: EventTables, name: str, root: str)
         metrics["purchases_without_cart"] = F.count_if("purchased_without_cart")
     if name == "fact_events":
         raw_obs = Observation("raw_rows")
-        df = model.fact_events(tables.raw.observe(raw_obs, F.count(F.lit(1)).alias("raw_rows")))
-        got = _write_observed(df, root, name, metrics)
+        df = model.fact_events(tables.raw.observe(raw_obs, F.count(F.lit(1)).alias("raw_rows")), by_date=True)
+        got = _write_observed(df, root, name, metrics, dealt=True)
         log.info("raw rows %s, deduplicated rows %s", raw_obs.get.get("raw_rows"), got.get("rows"))
     elif name == "dim_product":
         _write_products(tables.fact, root)

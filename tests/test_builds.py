@@ -207,3 +207,11 @@ def test_stopped_merge_is_finished(spark, monkeypatch, stop_at, then):
      "load": lambda: builds.load_missing_periods(spark, late, root)}[then]()
     assert EventTables.from_built(spark, root).fact.count() == 6
     _same_as_fresh(spark, root)
+
+
+def test_the_fact_is_written_by_date_with_one_shuffle(spark):
+    raw = raw_frame(spark, [event("s1", 1, "view"), event("s1", 1, "view"), event("s1", 1, "view", 24 * 60)])
+    dealt = model.fact_events(raw, by_date=True)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(_date" in plan
+    assert _rows(dealt) == _rows(model.fact_events(raw)) and dealt.count() == 2
