@@ -215,3 +215,14 @@ def test_the_fact_is_written_by_date_with_one_shuffle(spark):
     plan = dealt._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1 and "hashpartitioning(_date" in plan
     assert _rows(dealt) == _rows(model.fact_events(raw)) and dealt.count() == 2
+
+
+def test_a_written_fact_keeps_sessions_together(spark):
+    raw = raw_frame(spark, [event("s1", product, "view") for product in range(200)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        fact = EventTables(raw, write_once=("fact_events",)).fact
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert fact.count() == 200
+    assert fact.select(F.input_file_name()).distinct().count() == 1
