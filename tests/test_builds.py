@@ -226,3 +226,13 @@ def test_a_written_fact_keeps_sessions_together(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert fact.count() == 200
     assert fact.select(F.input_file_name()).distinct().count() == 1
+
+
+def test_merge_adds_files_and_leaves_stored_ones(spark):
+    root = tempfile.mkdtemp(prefix="cartwheel-merge-")
+    builds.build_all_tables(spark, raw_frame(spark, [event("s", 1, "view")]), root)
+    folder = os.path.join(table_path(root, "fact_events"), f"event_date={BASE.date()}")
+    before = set(os.listdir(folder))
+    builds.merge_late_events(spark, raw_frame(spark, [event("s", 1, "view"), event("s", 1, "cart", 1)]), root)
+    assert before < set(os.listdir(folder))
+    _same_as_fresh(spark, root)
