@@ -23,27 +23,29 @@ def infer_visits(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ``matches_session`` tells whether the visit is exactly one supplied session, shared with nobody.
 
     Events are put in order within a user's day only, so that a very active user is spread over tasks.
-    Days are then tied together by one row each: when the day before ended, and how many visits began by then.
+    Days are then tied together by one row each: whether the last visit of the day before goes on, and how many visits began by then.
     """
     checkpoint_root(fact.sparkSession)
     day, by_date = ["user_id", "event_date"], Window.partitionBy("user_id").orderBy("event_date")
     keys = [F.col("user_id").alias("of_user"), F.col("event_date").alias("on_date")]
     events = fact.select(*day, "event_time", "event_type", "price", "user_session")
 
-    ends = events.groupBy(*day).agg(F.max("event_time").alias("day_end"))
+    def apart(earlier, later):
+        return earlier.isNull() | (F.timestamp_diff("SECOND", earlier, later) > 60 * gap_minutes)
+
     in_day = Window.partitionBy(*day).orderBy("event_time")
-    previous = F.coalesce(F.lag("event_time").over(in_day), F.col("last_before"))
-    begins = previous.isNull() | (F.timestamp_diff("SECOND", previous, F.col("event_time")) > 60 * gap_minutes)
-    numbered = (_join_days(events, ends.select(*keys, F.lag("day_end").over(by_date).alias("last_before")))
-                .withColumn("begins", begins).withColumn("nth_of_day", F.count_if("begins").over(in_day)))
+    numbered = (events.withColumn("begins", apart(F.lag("event_time").over(in_day), F.col("event_time")))
+                .withColumn("nth_of_day", F.count_if("begins").over(in_day)))
     is_type = {name: F.count_if(F.col("event_type") == kind) for name, kind in zip(COUNTS[1:], ("view", "cart", "purchase"))}
     parts = numbered.groupBy(*day, "nth_of_day", "user_session").agg(
         F.min("event_time").alias("visit_start"), F.max("event_time").alias("visit_end"), F.count("*").alias("n_events"),
         *(count.alias(name) for name, count in is_type.items()),
         F.sum(F.when(F.col("event_type") == "purchase", money("price"))).alias("revenue")).checkpoint()
 
-    begun = parts.groupBy(*day).agg(F.max("nth_of_day").alias("begun"))
-    before = F.coalesce(F.sum("begun").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    days = parts.groupBy(*day).agg(F.max("nth_of_day").alias("parts"), F.min("visit_start").alias("day_start"), F.max("visit_end").alias("day_end"))
+    goes_on = F.when(apart(F.lag("day_end").over(by_date), F.col("day_start")), 0).otherwise(1)
+    begun = days.withColumn("goes_on", goes_on).withColumn("begun", F.col("parts") - F.col("goes_on"))
+    before = F.coalesce(F.sum("begun").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) - F.col("goes_on")
     totals = [F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
               *(F.sum(name).alias(name) for name in COUNTS), F.sum("revenue").alias("revenue")]
     by_session = (_join_days(parts, begun.select(*keys, before.alias("before")))

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from cartwheel.operators import model
+from cartwheel.operators import model, visits
 from cartwheel.operators.visits import infer_visits
 from cartwheel.plans.tables import EventTables
 from tests.events import event, raw_frame
@@ -49,3 +49,11 @@ def test_visits_equal_a_plain_walk(spark, data_root):
     assert len(found) == len(expected)
     assert {(r.user_id, r.visit_no): (r.visit_start, r.visit_end, r.n_events, r.n_purchases, r.revenue, r.n_sessions, r.matches_session)
             for r in found} == expected
+
+
+def test_events_are_not_joined_with_days(spark, monkeypatch):
+    """Only the parts of visits meet their days, after the events have been counted."""
+    joined, join = [], visits._join_days
+    monkeypatch.setattr(visits, "_join_days", lambda left, days: joined.append(left.columns) or join(left, days))
+    infer_visits(model.fact_events(raw_frame(spark, [event("a", 1, "view", 0), event("a", 1, "view", MIDNIGHT)])))
+    assert len(joined) == 1 and "n_events" in joined[0]
