@@ -73,20 +73,21 @@ class _BatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clean = model.fact_events(batch.withColumn("event_time", parse_event_time("event_time")))
-        dates = [r[0] for r in clean.select("event_date").distinct().collect()]
+        events = batch.withColumn("event_time", parse_event_time("event_time"))
+        dates = [r[0] for r in events.select(F.to_date("event_time")).distinct().collect()]
         if not dates:
             return
-        new = clean
-        if path_exists(spark, self.fact_path):
+        first = not path_exists(spark, self.fact_path)
+        new = clean = model.fact_events(events, by_date=first)
+        if not first:
             earlier = (spark.read.parquet(self.fact_path)
                        .where((F.col("batch_id") < batch_id) & F.col("event_date").isin(dates))
                        .select(*FACT_COLUMNS))
             same_event = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in RAW_COLUMNS]
             new = clean.alias("n").join(earlier.alias("o"), same_event, "left_anti")
-        new = new.select(*FACT_COLUMNS).checkpoint(eager=True)
-        (new.write.mode("overwrite").partitionBy("event_date")
-         .parquet(f"{self.fact_path}/batch_id={batch_id}"))
+        new, written = new.select(*FACT_COLUMNS), f"{self.fact_path}/batch_id={batch_id}"
+        new.write.mode("overwrite").partitionBy("event_date").parquet(written)
+        new = spark.read.schema(new.schema).parquet(written).select(*FACT_COLUMNS)
         if new.isEmpty():
             return
         fact = spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
@@ -95,20 +96,22 @@ class _BatchWriter:
             (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
              .parquet(f"{self.root}/agg_daily_funnel"))
         if "sessions" in self.outputs:
-            self._refresh_sessions(spark, new, fact)
+            self._refresh_sessions(spark, new, fact, first)
 
-    def _refresh_sessions(self, spark: SparkSession, new: DataFrame, fact: DataFrame) -> None:
+    def _refresh_sessions(self, spark: SparkSession, new: DataFrame, fact: DataFrame, first: bool) -> None:
         """Recompute the sessions touched by ``new`` and replace the hash buckets that hold them.
 
         All events of a session lie between its first and last event date, so
         the fact is read only for the dates spanned by the touched sessions'
-        old rows and their new events; date folders outside are pruned.
+        old rows and their new events; date folders outside are pruned. After the first batch, all sessions are new.
         """
         sessions_path = f"{self.root}/session_summary"
         touched = new.select("user_session").distinct()
         old = spark.read.parquet(sessions_path) if path_exists(spark, sessions_path) else None
-        days = [r[0] for r in model.dates_spanned_by_sessions(new, old).collect()]
-        events = fact.where(F.col("event_date").isin(days)).join(touched, "user_session", "left_semi")
+        events = new
+        if not first:
+            days = [r[0] for r in model.dates_spanned_by_sessions(new, old).collect()]
+            events = fact.where(F.col("event_date").isin(days)).join(touched, "user_session", "left_semi")
         fresh = model.session_summary(events)
         if old is not None:
             buckets = touched.select(_session_bucket().alias("session_bucket")).distinct()
