@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import trends
+from cartwheel.operators import model, trends
 from cartwheel.plans import builds, jobs
 from cartwheel.plans.tables import EventTables
 from cartwheel.sources.events import read_event_log
@@ -68,3 +68,14 @@ def test_each_delivery_is_scanned_once(spark, data_root, name):
 def test_reports_with_several_paths_read_the_stored_fact(spark, data_root, name):
     files = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")).inputFiles()
     assert files and all("/fact_events-" in f for f in files)
+
+
+def test_copies_are_found_by_the_sort_that_serves_the_write(spark, data_root):
+    """No table of all events is kept in memory, and the fact is shuffled once."""
+    plan = plan_of(model.fact_events(read_event_log(spark, os.path.join(data_root, "sf0.001")), by_date=True))
+    assert "HashAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_pairs_are_not_sorted_before_their_shuffle(built):
+    plan = plan_of(model.session_product_funnel(built.fact))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1] and "Sort" not in plan.split("Exchange")[1]
