@@ -23,10 +23,10 @@ from cartwheel.operators.quality import (FROM_BREAKDOWN, FROM_TOTALS, event_type
                                         source_totals)
 from cartwheel.operators.trends import category_movers
 from cartwheel.operators.users import new_vs_returning_weekly, repeat_purchase_summary, user_segments
-from cartwheel.plans.tables import TABLE_NAMES, EventTables
+from cartwheel.plans.tables import BASE_COLUMNS, TABLE_NAMES, EventTables
 from cartwheel.session import work_dir
 from cartwheel.sources.events import RAW_COLUMNS, delivery_paths, read_event_log, union_event_files
-from cartwheel.sources.tables import DATE_PARTITIONED, mark, marked, read_stored, table_complete, write_table
+from cartwheel.sources.tables import DATE_PARTITIONED, mark, marked, read_stored, stored_by_key, table_complete, write_table
 
 log = logging.getLogger("cartwheel.build")
 
@@ -43,6 +43,17 @@ ROLLUPS = ["agg_daily_funnel", "agg_product_metrics", "agg_category_metrics", "a
            "agg_price_band_metrics", "agg_user_metrics"]
 
 
+# Tables that group the fact by session first.
+GROUPED_BY_SESSION = ("session_summary", "session_product_funnel", "agg_daily_funnel", "agg_user_metrics")
+
+
+def _stored_by_session(fact: DataFrame) -> EventTables:
+    """The fact once more in a working folder, session by session: one shuffle serves all tables that group it so."""
+    events = fact.select(*BASE_COLUMNS)
+    by_session = stored_by_key(events.repartition("user_session"), work_dir(fact.sparkSession, "by_session"), "user_session")
+    return EventTables(stored={"fact_events": by_session}, whole_sessions=True)
+
+
 def _derive(name: str, stored: EventTables, raw: DataFrame | None) -> DataFrame:
     if name == "fact_events":
         return model.fact_events(raw)
@@ -101,7 +112,8 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
     depends on is rebuilt; the six rollups are always rebuilt. After a load or merge
     that stopped, all tables that follow from the fact are rebuilt. Tables still to be
     built are noted beside them before any is written, so a build that stops
-    rebuilds all of these when it is run again. Tables of one wave are
+    rebuilds all of these when it is run again. Tables grouped by session share a copy of the fact
+    that keeps sessions together. Tables of one wave are
     independent and are written concurrently.
     """
     stored = EventTables(stored={})
@@ -116,8 +128,10 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
             pending.append(name)
     mark(spark, root, TO_BUILD, " ".join(pending))
 
+    by_session = None
+
     def build(name: str):
-        df = _derive(name, stored, raw)
+        df = by_session.table(name) if name in GROUPED_BY_SESSION else _derive(name, stored, raw)
         metrics = {"rows": F.count(F.lit(1))}
         if name == "session_summary":
             metrics["invalid_sessions"] = F.count_if(~F.col("is_valid_session"))
@@ -144,6 +158,8 @@ def build_all_tables(spark: SparkSession, raw: DataFrame, root: str, resume: boo
 
     for wave in BUILD_WAVES:
         todo = [name for name in wave if name in pending]
+        if set(todo) & set(GROUPED_BY_SESSION):
+            by_session = _stored_by_session(stored._stored["fact_events"])
         run_concurrently([lambda n=name: build(n) for name in todo])
         pending = [name for name in pending if name not in todo]
         mark(spark, root, TO_BUILD, " ".join(pending))

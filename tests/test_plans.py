@@ -79,3 +79,14 @@ def test_copies_are_found_by_the_sort_that_serves_the_write(spark, data_root):
 def test_pairs_are_not_sorted_before_their_shuffle(built):
     plan = plan_of(model.session_product_funnel(built.fact))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1] and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_a_build_groups_the_stored_fact_by_session_with_one_shuffle(built):
+    tables = builds._stored_by_session(built.fact)
+    assert "Exchange" not in plan_of(tables.sessions) and "Exchange" not in plan_of(tables.pairs)
+    assert tables.pairs.count() == built.pairs.count() > 0
+
+
+@pytest.mark.parametrize("name", ["overview_kpis", "top_products", "top_products_by_conversion", "category_funnel"])
+def test_reports_group_whole_sessions_as_they_are_stored(spark, data_root, name):
+    assert "Bucketed: true" in plan_of(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
